@@ -69,3 +69,20 @@ def latest_version(spark: SparkSession, root: str, *tables: str) -> int | None:
         if committed(spark, *[f"{root}/{name}/{t}" for t in tables]) and (best is None or n > best):
             best = n
     return best
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short key for the current contents of ``path``: names, sizes and
+    modification times of the files under it.  Stored results derived from an
+    input are kept under this key, so a changed input is never served stale."""
+    import hashlib
+    fs, jpath = _fs_and_path(spark, path)
+    h = hashlib.sha1(str(fs.makeQualified(jpath).toString()).encode())
+    it = fs.listFiles(jpath, True)
+    entries = []
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        h.update(e.encode())
+    return h.hexdigest()[:16]
