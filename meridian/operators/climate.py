@@ -115,13 +115,18 @@ def station_yearly_series(raw: DataFrame) -> DataFrame:
     return station_series(station_year_means(raw))
 
 
-def station_partials(raw: DataFrame, by: tuple[str, ...] = ("station",)) -> DataFrame:
-    """Mergeable TMIN/TMAX sums and counts per ``by`` group (0 and 0 when absent)."""
-    return (counted_readings(raw, keep=by).groupBy(*by).agg(
+def partial_sums(readings: DataFrame, by: tuple[str, ...] = ("station",)) -> DataFrame:
+    """TMIN/TMAX sums and counts per ``by`` group of counted readings (0 and 0 when absent)."""
+    return readings.groupBy(*by).agg(
         F.coalesce(F.sum(_when_element("TMIN")), F.lit(0)).cast("long").alias("tmin_sum"),
         F.count(_when_element("TMIN")).alias("tmin_count"),
         F.coalesce(F.sum(_when_element("TMAX")), F.lit(0)).cast("long").alias("tmax_sum"),
-        F.count(_when_element("TMAX")).alias("tmax_count")))
+        F.count(_when_element("TMAX")).alias("tmax_count"))
+
+
+def station_partials(raw: DataFrame, by: tuple[str, ...] = ("station",)) -> DataFrame:
+    """Mergeable TMIN/TMAX sums and counts per ``by`` group of raw readings."""
+    return partial_sums(counted_readings(raw, keep=by), by)
 
 
 def batch_station_partials(raw: DataFrame) -> DataFrame:

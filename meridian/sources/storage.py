@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def committed(spark: SparkSession, *table_paths: str) -> bool:
     """True when every table path carries Spark's ``_SUCCESS`` marker."""
     return all(exists(spark, f"{p.rstrip('/')}/_SUCCESS") for p in table_paths)
