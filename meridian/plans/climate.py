@@ -181,3 +181,91 @@ def merge_station_partials_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_stations_per_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.stations_per_year(read_raw(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw table (registered as ``weather_obs``) that
+# state what each query returns; the tests compare the Spark jobs with them.
+
+_VALUE_SQL = "CASE WHEN regexp_full_match(value, '-?[0-9]+') THEN TRY_CAST(value AS INTEGER) END"
+_DAY_SQL = ("CASE WHEN regexp_full_match(obs_day, '[0-9]{8}') "
+            "THEN TRY_CAST(try_strptime(obs_day, '%Y%m%d') AS DATE) END")
+
+TYPED_OBSERVATIONS_SQL = f"""
+SELECT station, {_DAY_SQL} AS obs_date, element, {_VALUE_SQL} AS value, obs_time, ingest_ts,
+       ({_DAY_SQL}) IS NOT NULL AND ({_VALUE_SQL}) IS NOT NULL AS valid
+FROM weather_obs
+"""
+
+OBSERVATION_REJECTS_SQL = f"""
+SELECT station, obs_day, element, value, ingest_file,
+       CASE WHEN ({_DAY_SQL}) IS NULL AND ({_VALUE_SQL}) IS NULL THEN 'bad_day_and_value'
+            WHEN ({_DAY_SQL}) IS NULL THEN 'bad_day' ELSE 'bad_value' END AS reason
+FROM weather_obs
+WHERE ({_DAY_SQL}) IS NULL OR ({_VALUE_SQL}) IS NULL
+"""
+
+_TEMPS_SQL = f"""
+SELECT station, element, {_VALUE_SQL} AS v, ingest_file FROM weather_obs
+WHERE element IN ('TMIN', 'TMAX') AND ({_VALUE_SQL}) IS NOT NULL
+"""
+
+STATION_MEANS_SQL = f"""
+SELECT station, avg(v) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+       avg(v) FILTER (WHERE element = 'TMAX') AS mean_tmax
+FROM ({_TEMPS_SQL}) GROUP BY station
+"""
+
+ELEMENT_MEANS_SQL = f"""
+SELECT station, element, sum(v)::BIGINT AS total, count(*) AS readings, sum(v)::DOUBLE / count(*) AS mean
+FROM (SELECT station, element, {_VALUE_SQL} AS v FROM weather_obs WHERE ({_VALUE_SQL}) IS NOT NULL)
+GROUP BY station, element
+"""
+
+PAIRED_STATION_MEANS_SQL = f"""
+SELECT station, coalesce(avg(v) FILTER (WHERE element = 'TMAX'), 0.0) AS mean_tmax,
+       coalesce(avg(v) FILTER (WHERE element = 'TMIN'), 0.0) AS mean_tmin
+FROM ({_TEMPS_SQL}) GROUP BY station
+"""
+
+_YEAR_TEMPS_SQL = f"""
+SELECT station, element, {_VALUE_SQL} AS v, year({_DAY_SQL})::INTEGER AS year FROM weather_obs
+WHERE element IN ('TMIN', 'TMAX') AND ({_VALUE_SQL}) IS NOT NULL AND ({_DAY_SQL}) IS NOT NULL
+"""
+
+STATION_YEAR_MEANS_SQL = f"""
+SELECT station, year, avg(v) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+       avg(v) FILTER (WHERE element = 'TMAX') AS mean_tmax
+FROM ({_YEAR_TEMPS_SQL}) GROUP BY station, year
+"""
+
+STATION_YEARLY_SERIES_SQL = f"""
+SELECT station, list(struct_pack(year := year, mean_tmin := mean_tmin, mean_tmax := mean_tmax)
+                     ORDER BY year) AS series
+FROM ({STATION_YEAR_MEANS_SQL}) GROUP BY station
+"""
+
+_PARTIAL_SUMS_SQL = """
+coalesce(sum(v) FILTER (WHERE element = 'TMIN'), 0)::BIGINT AS tmin_sum,
+count(v) FILTER (WHERE element = 'TMIN') AS tmin_count,
+coalesce(sum(v) FILTER (WHERE element = 'TMAX'), 0)::BIGINT AS tmax_sum,
+count(v) FILTER (WHERE element = 'TMAX') AS tmax_count
+"""
+
+BATCH_STATION_PARTIALS_SQL = f"""
+SELECT ingest_file, station, {_PARTIAL_SUMS_SQL}
+FROM ({_TEMPS_SQL}) GROUP BY ingest_file, station
+"""
+
+MERGED_STATION_PARTIALS_SQL = f"""
+SELECT station, tmin_sum, tmin_count, tmax_sum, tmax_count,
+       CASE WHEN tmin_count > 0 THEN tmin_sum::DOUBLE / tmin_count END AS mean_tmin,
+       CASE WHEN tmax_count > 0 THEN tmax_sum::DOUBLE / tmax_count END AS mean_tmax
+FROM (SELECT station, {_PARTIAL_SUMS_SQL} FROM ({_TEMPS_SQL}) GROUP BY station)
+"""
+
+EXACT_STATIONS_PER_YEAR_SQL = f"""
+SELECT year({_DAY_SQL})::INTEGER AS year, count(DISTINCT station)::DOUBLE AS stations
+FROM weather_obs WHERE ({_VALUE_SQL}) IS NOT NULL AND ({_DAY_SQL}) IS NOT NULL
+GROUP BY 1
+"""

@@ -229,3 +229,107 @@ def predict_job(unlabeled: DataFrame, model_dir: str, out_dir: str) -> DataFrame
 def predict_patch_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_dir, _ = trained_ensemble(spark, tables_dir)
     return predict_job(read_unlabeled(spark, tables_dir), model_dir, scratch_dir(spark, "predict"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as ``labeled_patches`` and
+# ``unlabeled_patches``) that state what each query returns.
+
+_BAD_PIXEL_SQL = "list_bool_or(list_transform(pixels, lambda x: x IS NULL OR isnan(x)))"
+_USABLE_SQL = f"len(pixels) = 3087 AND NOT {_BAD_PIXEL_SQL}"
+
+USABLE_LABELED_PATCHES_SQL = f"""
+SELECT patch_id, subset, pixels, label FROM labeled_patches WHERE {_USABLE_SQL} AND label IN (0, 1)
+"""
+
+USABLE_UNLABELED_PATCHES_SQL = f"SELECT patch_id, pixels FROM unlabeled_patches WHERE {_USABLE_SQL}"
+
+PATCH_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT 'labeled' AS source, patch_id,
+         CASE WHEN pixels IS NULL OR len(pixels) <> 3087 THEN 'bad_length'
+              WHEN {_BAD_PIXEL_SQL} THEN 'bad_pixel'
+              WHEN label IS NULL OR label NOT IN (0, 1) THEN 'bad_label' END AS reason
+  FROM labeled_patches
+  UNION ALL
+  SELECT 'unlabeled', patch_id,
+         CASE WHEN pixels IS NULL OR len(pixels) <> 3087 THEN 'bad_length'
+              WHEN {_BAD_PIXEL_SQL} THEN 'bad_pixel' END
+  FROM unlabeled_patches)
+WHERE reason IS NOT NULL
+"""
+
+PATCH_PLANES_SQL = """
+SELECT patch_id, (k // 21)::INTEGER AS plane, (k % 21)::INTEGER AS row, pixels[k * 21 + 1 : k * 21 + 21] AS values
+FROM labeled_patches CROSS JOIN range(0, 147) t(k) WHERE len(pixels) = 3087
+"""
+
+
+def view_sql(view: str) -> str:
+    """DuckDB expression for ``pixels`` seen through a view of ``P.VIEWS``."""
+    sr, sc = P.VIEWS[view]
+    env = {"r": "((i % 441) // 21)", "c": "(i % 21)", "m": "20"}
+
+    def affine(text: str) -> str:
+        parts = [p.strip() for p in text.split("-")]
+        return env[parts[0]] if len(parts) == 1 else f"({env[parts[0]]} - {env[parts[1]]})"
+
+    return f"list_transform(range(0, 3087), lambda i: pixels[(i // 441) * 441 + {affine(sr)} * 21 + {affine(sc)} + 1])"
+
+
+def oriented_patches_sql(view: str) -> str:
+    return (f"SELECT patch_id, subset, {view_sql(view)} AS pixels, label "
+            f"FROM labeled_patches WHERE len(pixels) = 3087")
+
+
+def augmented_patches_sql(views: tuple[str, ...], key: str) -> str:
+    training = f"({USABLE_LABELED_PATCHES_SQL}) WHERE subset = 'training'"
+    parts = []
+    for k, view in enumerate(views, start=1):
+        tag = f"{k}::INTEGER" if key == "model" else f"'{view}'"
+        parts.append(f"SELECT patch_id, {tag} AS {key}, {view_sql(view)} AS pixels, label FROM {training}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _rule_vote_sql(k: int) -> str:
+    base = ((k - 1) % 7) * 441
+    cells = " + ".join(f"pixels[{base + r * 21 + c + 1}]" for r in (9, 10, 11) for c in (9, 10, 11))
+    return f"(49 * ({cells}) - list_sum(pixels[{base + 1} : {base + 441}]) > {441 * k})::INTEGER"
+
+
+RULE_VOTE_MAJORITY_SQL = f"""
+SELECT patch_id, label, votes, positives, (positives >= 4)::INTEGER AS prediction
+FROM (SELECT patch_id, label, votes, list_sum(votes)::INTEGER AS positives
+      FROM (SELECT patch_id, label, [{", ".join(_rule_vote_sql(k) for k in range(1, 9))}] AS votes
+            FROM ({USABLE_LABELED_PATCHES_SQL}) WHERE subset = 'validation'))
+"""
+
+_RULE_PER_MODEL_SQL = f"""
+SELECT model, label, prediction FROM (
+  SELECT unnest(range(1, 9))::INTEGER AS model, label, unnest(votes) AS prediction FROM ({RULE_VOTE_MAJORITY_SQL})
+  UNION ALL
+  SELECT 0, label, prediction FROM ({RULE_VOTE_MAJORITY_SQL}))
+"""
+
+RULE_VOTE_ERROR_RATES_SQL = f"""
+SELECT model, count(*) AS rows, count(*) FILTER (WHERE prediction <> label) AS errors,
+       count(*) FILTER (WHERE prediction <> label)::DOUBLE / count(*) AS error,
+       trunc(count(*) FILTER (WHERE prediction <> label)::DOUBLE / count(*) * 1e8)::BIGINT AS error_scaled
+FROM ({_RULE_PER_MODEL_SQL}) GROUP BY model
+"""
+
+RULE_VOTE_CONFUSION_SQL = f"""
+SELECT model, count(*) AS rows,
+       count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+       count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+       count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+       count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp
+FROM ({_RULE_PER_MODEL_SQL}) GROUP BY model
+"""
+
+FLIP_LR_PATCHES_SQL = oriented_patches_sql("flip_lr")
+TRANSPOSED_PATCHES_SQL = oriented_patches_sql("transpose")
+ROT90_CW_PATCHES_SQL = oriented_patches_sql("rot90_cw")
+FLIP_UD_PATCHES_SQL = oriented_patches_sql("flip_ud")
+DIHEDRAL_AUGMENTED_PATCHES_SQL = augmented_patches_sql(P.DIHEDRAL_VIEWS, "view")
+REFERENCE_AUGMENTED_PATCHES_SQL = augmented_patches_sql(P.REFERENCE_VIEWS, "model")

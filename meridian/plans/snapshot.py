@@ -135,3 +135,79 @@ def export_snapshot_text_job(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def export_graph_snapshot_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_snapshot_text_job(read_snapshot(spark, tables_dir), scratch_dir(spark, "snapshot-text"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw table (registered as ``graph_snapshot``) that
+# state what each query returns; PageRank is unrolled one CTE per step.
+
+_CLEAN_SNAPSHOT_CTES = """
+rows AS (SELECT DISTINCT ON (vertex) vertex, links, rank FROM graph_snapshot),
+targets AS (SELECT DISTINCT unnest(links) AS vertex FROM rows),
+names AS (SELECT vertex FROM rows UNION SELECT vertex FROM targets WHERE vertex IS NOT NULL),
+clean AS (
+  SELECT nm.vertex,
+         list_sort(list_distinct(coalesce(r.links, []::VARCHAR[]))) AS links,
+         len(list_distinct(coalesce(r.links, []::VARCHAR[])))::BIGINT AS out_degree,
+         r.rank, r.vertex IS NOT NULL AS has_row
+  FROM names nm LEFT JOIN rows r ON nm.vertex = r.vertex),
+n AS (SELECT count(*)::DOUBLE AS n FROM clean),
+r0 AS (SELECT c.vertex, c.out_degree, coalesce(c.rank, 1.0e0 / n.n) AS rank FROM clean c CROSS JOIN n),
+edges AS (SELECT vertex AS src, unnest(links) AS dst FROM clean)
+"""
+
+CLEAN_SNAPSHOT_SQL = f"WITH {_CLEAN_SNAPSHOT_CTES} SELECT vertex, links, out_degree, rank, has_row FROM clean"
+
+SNAPSHOT_DANGLING_MASS_SQL = f"""
+WITH {_CLEAN_SNAPSHOT_CTES}
+SELECT count(*)::BIGINT AS vertices, count(*) FILTER (WHERE out_degree = 0)::BIGINT AS dangling,
+       coalesce(sum(rank) FILTER (WHERE out_degree = 0), 0.0) AS dangling_mass, sum(rank) AS total_mass
+FROM r0
+"""
+
+SNAPSHOT_CONTRIBUTIONS_SQL = f"""
+WITH {_CLEAN_SNAPSHOT_CTES}
+SELECT e.src, e.dst, r0.rank / r0.out_degree AS contribution FROM edges e JOIN r0 ON e.src = r0.vertex
+"""
+
+
+def snapshot_pagerank_sql(steps: int, stored_start: bool) -> str:
+    """DuckDB PageRank over the cleaned snapshot, ``steps`` steps unrolled."""
+    start = "r0" if stored_start else "u0"
+    ctes = [_CLEAN_SNAPSHOT_CTES.strip(),
+            "u0 AS (SELECT c.vertex, c.out_degree, 1.0e0 / n.n AS rank FROM clean c CROSS JOIN n)"]
+    prev = start
+    for k in range(1, steps + 1):
+        ctes.append(f"""s{k} AS MATERIALIZED (
+  SELECT c.vertex, c.out_degree,
+         0.15e0 / n.n + 0.85e0 * (coalesce(i.inflow, 0.0) + d.mass / n.n) AS rank
+  FROM {prev} c CROSS JOIN n
+  CROSS JOIN (SELECT coalesce(sum(rank), 0.0) AS mass FROM {prev} WHERE out_degree = 0) d
+  LEFT JOIN (SELECT e.dst, sum(p.rank / p.out_degree) AS inflow
+             FROM edges e JOIN {prev} p ON e.src = p.vertex GROUP BY e.dst) i ON i.dst = c.vertex)""")
+        prev = f"s{k}"
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT vertex, rank FROM {prev}"
+
+
+SNAPSHOT_PAGERANK_STEP_SQL = snapshot_pagerank_sql(1, stored_start=True)
+RESUMED_PAGERANK_SQL = snapshot_pagerank_sql(10, stored_start=True)
+SNAPSHOT_PAGERANK_SQL = snapshot_pagerank_sql(10, stored_start=False)
+
+SNAPSHOT_TOP100_SQL = """
+SELECT row_number() OVER (ORDER BY rank DESC, vertex)::INTEGER AS position, vertex, rank
+FROM (SELECT DISTINCT ON (vertex) vertex, rank FROM graph_snapshot WHERE rank IS NOT NULL)
+ORDER BY rank DESC, vertex LIMIT 100
+"""
+
+SNAPSHOT_DICTIONARY_SQL = f"""
+WITH {_CLEAN_SNAPSHOT_CTES}
+SELECT (row_number() OVER (ORDER BY vertex) - 1)::BIGINT AS id, vertex, out_degree, rank FROM r0
+"""
+
+SNAPSHOT_MATVEC_SQL = f"""
+WITH {_CLEAN_SNAPSHOT_CTES},
+ids AS (SELECT (row_number() OVER (ORDER BY vertex) - 1)::BIGINT AS id, vertex FROM clean)
+SELECT ids.id, e.dst AS vertex, sum(r0.rank / r0.out_degree) AS value
+FROM edges e JOIN r0 ON e.src = r0.vertex JOIN ids ON ids.vertex = e.dst
+GROUP BY ids.id, e.dst
+"""
