@@ -114,6 +114,11 @@ def batch_station_partials_query(spark: SparkSession, tables_dir: str) -> DataFr
     return climate.batch_station_partials(read_raw(spark, tables_dir))
 
 
+_PARTIALS_SCHEMA = "station string, tmin_sum long, tmin_count long, tmax_sum long, tmax_count long"
+_STAGED_SCHEMA = _PARTIALS_SCHEMA + ", batch int"
+_FILES_SCHEMA = "ingest_file string, batch int"
+
+
 def _file_batches(raw: DataFrame, years_per_batch: int) -> DataFrame:
     """Each ingest file with its earliest arrival time and its batch number.
 
@@ -139,13 +144,13 @@ def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch:
     spark = raw.sparkSession
     version = storage.latest_version(spark, state_dir, "partials", "merged_files")
     if version is None:
-        merged_files = spark.createDataFrame([], "ingest_file string, batch int")
+        merged_files = spark.createDataFrame([], _FILES_SCHEMA)
         stored = None
         version = 0
     else:
         base = f"{state_dir}/{storage.version_name(version)}"
-        merged_files = spark.read.parquet(f"{base}/merged_files")
-        stored = spark.read.parquet(f"{base}/partials")
+        merged_files = spark.read.schema(_FILES_SCHEMA).parquet(f"{base}/merged_files")
+        stored = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{base}/partials")
 
     pending = _file_batches(raw, years_per_batch).join(merged_files.select("ingest_file"), "ingest_file", "left_anti")
     staged_path = f"{state_dir}/staged-after-{storage.version_name(version)}"
@@ -153,8 +158,8 @@ def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch:
                               by=("batch", "station"))
      .write.mode("overwrite").partitionBy("batch").parquet(f"{staged_path}/partials"))
     pending.select("ingest_file", "batch").write.mode("overwrite").parquet(f"{staged_path}/files")
-    staged = spark.read.parquet(f"{staged_path}/partials")
-    staged_files = spark.read.parquet(f"{staged_path}/files")
+    staged = spark.read.schema(_STAGED_SCHEMA).parquet(f"{staged_path}/partials")
+    staged_files = spark.read.schema(_FILES_SCHEMA).parquet(f"{staged_path}/files")
     batches = [r["batch"] for r in staged_files.select("batch").distinct().orderBy("batch").collect()]
 
     for batch in batches:
@@ -166,12 +171,11 @@ def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch:
         base = f"{state_dir}/{storage.version_name(version)}"
         merged.select("station", *climate.PARTIAL_COLUMNS).write.mode("overwrite").parquet(f"{base}/partials")
         files_now.write.mode("overwrite").parquet(f"{base}/merged_files")
-        stored = spark.read.parquet(f"{base}/partials")
-        merged_files = spark.read.parquet(f"{base}/merged_files")
+        stored = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{base}/partials")
+        merged_files = spark.read.schema(_FILES_SCHEMA).parquet(f"{base}/merged_files")
 
     if stored is None:
-        stored = spark.createDataFrame([], "station string, tmin_sum long, tmin_count long, "
-                                           "tmax_sum long, tmax_count long")
+        stored = spark.createDataFrame([], _PARTIALS_SCHEMA)
     return climate.with_partial_means(stored)
 
 
