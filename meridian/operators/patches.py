@@ -58,17 +58,20 @@ def view_expr(view: str, pixels: str | Column = "pixels",
     src_r, src_c = VIEWS[view]
     px = F.col(pixels) if isinstance(pixels, str) else pixels
 
-    def source(_x: Column, i: Column) -> Column:
+    def source_index(i: Column) -> Column:
         z = F.floor(i / (n * n)).cast("int")
         rem = i - z * (n * n)
         r = F.floor(rem / n).cast("int")
         c = rem - r * n
         env = {"r": r, "c": c, "m": F.lit(n - 1)}
-        sr = _affine(src_r, env)
-        sc = _affine(src_c, env)
-        return F.get(px, z * (n * n) + sr * n + sc)
-
-    return F.transform(px, source)
+        return z * (n * n) + _affine(src_r, env) * n + _affine(src_c, env)
+
+    # Bind the input array to a lambda variable once, then gather from it.  If
+    # the input is itself an expression (an earlier view), the optimizer would
+    # otherwise inline it into the per-element lambda and rebuild it for every
+    # pixel.
+    return F.get(F.transform(F.array(px),
+                             lambda arr: F.transform(arr, lambda _x, i: F.get(arr, source_index(i)))), 0)
 
 
 def _affine(text: str, env: dict[str, Column]) -> Column:
