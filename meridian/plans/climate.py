@@ -129,12 +129,13 @@ def _file_batches(raw: DataFrame, years_per_batch: int) -> DataFrame:
             .withColumn("batch", F.floor(F.year("first_ts") / F.lit(years_per_batch)).cast("int")))
 
 
-def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch: int = 5) -> DataFrame:
+def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch: int = 10) -> DataFrame:
     """Keep a stored per-station partials table current, merging each feed file once.
 
-    State lives in numbered versions ``state_dir/v=N`` holding the partials
-    table and the list of files merged so far.  A version counts only when
-    both tables committed, so a restart resumes from the last whole version
+    Version N of the state is ``state_dir/v=N/partials`` (the whole stored
+    table) plus ``state_dir/ledger/v=N`` (the files merged by that version
+    alone, so the ledger is append-only and never rewritten).  A version counts
+    only when both committed, so a restart resumes from the last whole version
     and never merges a file twice.
 
     The feed is scanned once: the partials of every not-yet-merged file are
@@ -142,15 +143,15 @@ def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch:
     the station list, not the feed.
     """
     spark = raw.sparkSession
-    version = storage.latest_version(spark, state_dir, "partials", "merged_files")
+    version = _latest_merge_version(spark, state_dir)
     if version is None:
         merged_files = spark.createDataFrame([], _FILES_SCHEMA)
         stored = None
         version = 0
     else:
-        base = f"{state_dir}/{storage.version_name(version)}"
-        merged_files = spark.read.schema(_FILES_SCHEMA).parquet(f"{base}/merged_files")
-        stored = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{base}/partials")
+        ledger = [f"{state_dir}/ledger/{storage.version_name(v)}" for v in range(1, version + 1)]
+        merged_files = spark.read.schema(_FILES_SCHEMA).parquet(*ledger)
+        stored = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{state_dir}/{storage.version_name(version)}/partials")
 
     pending = _file_batches(raw, years_per_batch).join(merged_files.select("ingest_file"), "ingest_file", "left_anti")
     staged_path = f"{state_dir}/staged-after-{storage.version_name(version)}"
@@ -166,19 +167,29 @@ def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch:
         batch_partials = staged.where(F.col("batch") == batch).drop("batch")
         merged = (climate.merge_partials(stored, batch_partials) if stored is not None
                   else climate.merge_partials(batch_partials))
-        files_now = merged_files.unionByName(staged_files.where(F.col("batch") == batch))
         version += 1
-        base = f"{state_dir}/{storage.version_name(version)}"
-        merged.select("station", *climate.PARTIAL_COLUMNS).write.mode("overwrite").parquet(f"{base}/partials")
-        files_now.write.mode("overwrite").parquet(f"{base}/merged_files")
-        stored = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{base}/partials")
-        merged_files = spark.read.schema(_FILES_SCHEMA).parquet(f"{base}/merged_files")
+        name = storage.version_name(version)
+        staged_files.where(F.col("batch") == batch).write.mode("overwrite").parquet(f"{state_dir}/ledger/{name}")
+        merged.select("station", *climate.PARTIAL_COLUMNS).write.mode("overwrite").parquet(
+            f"{state_dir}/{name}/partials")
+        stored = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{state_dir}/{name}/partials")
 
     if stored is None:
         stored = spark.createDataFrame([], _PARTIALS_SCHEMA)
     return climate.with_partial_means(stored)
 
 
+def _latest_merge_version(spark: SparkSession, state_dir: str) -> int | None:
+    """Highest version whose partials and every ledger entry up to it committed."""
+    latest = storage.latest_version(spark, state_dir, "partials")
+    while latest is not None and latest > 0:
+        if all(storage.committed(spark, f"{state_dir}/ledger/{storage.version_name(v)}")
+               for v in range(1, latest + 1)):
+            return latest
+        latest -= 1
+    return None
+
+
 def merge_station_partials_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_station_partials_job(read_raw(spark, tables_dir), scratch_dir(spark, "station-partials"))
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from meridian.operators import ensemble as E
 from meridian.operators import patches as P
-from meridian.session import checkpoint_root, scratch_dir
+from meridian.session import scratch_dir, store_root
 from meridian.sources import patches as patch_io
-from meridian.sources import reports, storage
+from meridian.sources import storage
 from meridian.sources.tables import read_table, table_path
 
 SEED = 20180415
@@ -179,7 +179,7 @@ def ensemble_dir(spark: SparkSession, tables_dir: str, views: tuple[str, ...]) -
     """Model folder for an input table and view list, keyed by the input's contents."""
     key = storage.fingerprint(spark, table_path(tables_dir, "labeled_patches"))
     tag = "dihedral" if views == P.DIHEDRAL_VIEWS else "reference" if views == P.REFERENCE_VIEWS else "custom"
-    return f"{checkpoint_root(spark)}/meridian/ensembles/{key}-{tag}-{SEED}"
+    return f"{store_root(spark)}/ensembles/{key}-{tag}-{SEED}"
 
 
 def trained_ensemble(spark: SparkSession, tables_dir: str,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import links as L
 from meridian.operators import rank as R
-from meridian.session import checkpoint_root, scratch_dir
+from meridian.session import scratch_dir, store_root
 from meridian.sources import pages as page_io
 from meridian.sources import reports, storage
 from meridian.sources.tables import read_table, table_path
@@ -59,7 +59,7 @@ def parse_and_store(lines: DataFrame, store_dir: str, policy: str = "drop") -> S
 def stored_graph(spark: SparkSession, tables_dir: str, policy: str = "drop") -> StoredGraph:
     """The parsed graph of a dump table, stored under a key of the input's contents."""
     key = storage.fingerprint(spark, table_path(tables_dir, "page_lines"))
-    store = f"{checkpoint_root(spark)}/meridian/link-graph/{key}-{policy}"
+    store = f"{store_root(spark)}/link-graph/{key}-{policy}"
     return parse_and_store(read_lines(spark, tables_dir), store, policy)
 
 

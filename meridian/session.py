@@ -85,3 +85,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+STORE_TAG_CONF = "spark.meridian.storeTag"
+
+
+def store_root(spark: SparkSession) -> str:
+    """Folder for results kept across queries (parsed graphs, trained models),
+    keyed by their input's contents.  Setting ``spark.meridian.storeTag`` gives
+    a run its own namespace, so nothing stored by another run is reused."""
+    tag = spark.conf.get(STORE_TAG_CONF, "") or "shared"
+    return f"{checkpoint_root(spark)}/meridian/stores/{tag}"
