@@ -31,7 +31,12 @@ ITERATIONS = 10
 
 # Rank vectors up to this many entries may be copied to every task in the
 # row-split matrix product; larger ones use the column-split product.
-MAX_BROADCAST_VECTOR_ROWS = 20_000_000
+MAX_BROADCAST_VECTOR_ROWS = 5_000_000
+
+# Dictionaries (name -> id) up to this many rows are copied to every task when
+# edges are encoded, so hub targets never meet in one join task; larger ones
+# are shuffle-joined, where adaptive execution splits skewed partitions.
+MAX_BROADCAST_DICTIONARY_ROWS = 2_000_000
 
 
 def _materialize(df: DataFrame, path: str | None) -> DataFrame:
@@ -181,10 +186,22 @@ def vertex_dictionary(vertices: DataFrame) -> DataFrame:
     return ids.join(vertices.select("vertex", "out_degree"), "vertex")
 
 
-def transition_matrix(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Sparse M[row=dst id, col=src id] = 1/out_degree(src), one entry per edge."""
+def transition_matrix(edges: DataFrame, dictionary: DataFrame,
+                      dictionary_rows: int | None = None,
+                      max_broadcast_rows: int = MAX_BROADCAST_DICTIONARY_ROWS) -> DataFrame:
+    """Sparse M[row=dst id, col=src id] = 1/out_degree(src), one entry per edge.
+
+    Both endpoint names are replaced by ids.  The dictionary is broadcast only
+    when its row count (counted here unless given) is within
+    ``max_broadcast_rows``; otherwise both lookups are shuffle joins.
+    """
+    if dictionary_rows is None:
+        dictionary_rows = dictionary.count()
+    small = dictionary_rows <= max_broadcast_rows
     src = dictionary.select(F.col("vertex").alias("src"), F.col("id").alias("col"), "out_degree")
     dst = dictionary.select(F.col("vertex").alias("dst"), F.col("id").alias("row"))
+    if small:
+        src, dst = F.broadcast(src), F.broadcast(dst)
     return (edges.join(src, "src").join(dst, "dst")
             .select("row", "col", (F.lit(1.0) / F.col("out_degree")).alias("weight")))
 

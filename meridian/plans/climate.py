@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.parsing import parse_int_text
 from meridian.operators import climate
 from meridian.session import scratch_dir
 from meridian.sources import observations as obs_io
@@ -119,14 +120,28 @@ _STAGED_SCHEMA = _PARTIALS_SCHEMA + ", batch int"
 _FILES_SCHEMA = "ingest_file string, batch int"
 
 
-def _file_batches(raw: DataFrame, years_per_batch: int) -> DataFrame:
-    """Each ingest file with its earliest arrival time and its batch number.
+def _file_station_partials(raw: DataFrame) -> DataFrame:
+    """One map-side-combined pass over the feed: per (ingest_file, station) the
+    TMIN/TMAX partials and the earliest arrival time of any of its rows."""
+    value = parse_int_text("value")
+    counted = value.isNotNull() & F.col("element").isin(*climate.TEMPERATURE_ELEMENTS)
+    tmin = F.when(counted & (F.col("element") == "TMIN"), value)
+    tmax = F.when(counted & (F.col("element") == "TMAX"), value)
+    return raw.groupBy("ingest_file", "station").agg(
+        F.coalesce(F.sum(tmin), F.lit(0)).cast("long").alias("tmin_sum"),
+        F.count(tmin).alias("tmin_count"),
+        F.coalesce(F.sum(tmax), F.lit(0)).cast("long").alias("tmax_sum"),
+        F.count(tmax).alias("tmax_count"),
+        F.min("ingest_ts").alias("first_ts"))
 
-    Files are merged in batches of ``years_per_batch`` arrival years; the
-    stored result does not depend on how files are grouped.
-    """
-    return (raw.groupBy("ingest_file").agg(F.min("ingest_ts").alias("first_ts"))
-            .withColumn("batch", F.floor(F.year("first_ts") / F.lit(years_per_batch)).cast("int")))
+
+def _file_batches(file_partials: DataFrame, years_per_batch: int) -> DataFrame:
+    """Each ingest file with its batch: files are merged in batches of
+    ``years_per_batch`` years of their earliest arrival; the stored result does
+    not depend on how files are grouped."""
+    return (file_partials.groupBy("ingest_file").agg(F.min("first_ts").alias("first_ts"))
+            .select("ingest_file",
+                    F.floor(F.year("first_ts") / F.lit(years_per_batch)).cast("int").alias("batch")))
 
 
 def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch: int = 10) -> DataFrame:
@@ -138,9 +153,10 @@ def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch:
     only when both committed, so a restart resumes from the last whole version
     and never merges a file twice.
 
-    The feed is scanned once: the partials of every not-yet-merged file are
-    staged per (batch, station), so each merge step reads a table the size of
-    the station list, not the feed.
+    The feed is scanned once and reduced map-side to per-(file, station)
+    partials before anything is shuffled or joined; the partials of the files
+    not yet merged are then staged per (batch, station), so each merge step
+    reads a table the size of the station list, not the feed.
     """
     spark = raw.sparkSession
     version = _latest_merge_version(spark, state_dir)
@@ -153,14 +169,18 @@ def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch:
         merged_files = spark.read.schema(_FILES_SCHEMA).parquet(*ledger)
         stored = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{state_dir}/{storage.version_name(version)}/partials")
 
-    pending = _file_batches(raw, years_per_batch).join(merged_files.select("ingest_file"), "ingest_file", "left_anti")
     staged_path = f"{state_dir}/staged-after-{storage.version_name(version)}"
-    (climate.station_partials(raw.join(pending.select("ingest_file", "batch"), "ingest_file"),
-                              by=("batch", "station"))
+    _file_station_partials(raw).write.mode("overwrite").parquet(f"{staged_path}/file-partials")
+    file_partials = spark.read.parquet(f"{staged_path}/file-partials")
+    pending = _file_batches(file_partials, years_per_batch).join(
+        merged_files.select("ingest_file"), "ingest_file", "left_anti")
+    pending.write.mode("overwrite").parquet(f"{staged_path}/files")
+    staged_files = spark.read.schema(_FILES_SCHEMA).parquet(f"{staged_path}/files")
+    (file_partials.where((F.col("tmin_count") + F.col("tmax_count")) > 0)
+     .join(staged_files, "ingest_file")
+     .groupBy("batch", "station").agg(*[F.sum(c).cast("long").alias(c) for c in climate.PARTIAL_COLUMNS])
      .write.mode("overwrite").partitionBy("batch").parquet(f"{staged_path}/partials"))
-    pending.select("ingest_file", "batch").write.mode("overwrite").parquet(f"{staged_path}/files")
     staged = spark.read.schema(_STAGED_SCHEMA).parquet(f"{staged_path}/partials")
-    staged_files = spark.read.schema(_FILES_SCHEMA).parquet(f"{staged_path}/files")
     batches = [r["batch"] for r in staged_files.select("batch").distinct().orderBy("batch").collect()]
 
     for batch in batches:
