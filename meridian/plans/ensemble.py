@@ -10,6 +10,7 @@ Prediction loads the saved forests and trains nothing.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -125,31 +126,36 @@ def _manifest_path(model_dir: str, k: int) -> str:
 
 
 def train_ensemble_job(labeled: DataFrame, model_dir: str, views: tuple[str, ...] = P.DIHEDRAL_VIEWS,
-                       seed: int = SEED, **params) -> DataFrame:
+                       seed: int = SEED, parallelism: int = 4, **params) -> DataFrame:
     """Train one forest per view, save each with a manifest entry, validate all.
 
     Model k is saved under ``model_dir/models/model-k`` and then recorded in
     ``model_dir/manifest/model-k.json``; on restart, models with a manifest
-    entry are loaded instead of trained.  Returns, and writes to
-    ``model_dir/metrics``, one row per model with error and confusion cells.
+    entry are loaded instead of trained.  Up to ``parallelism`` forests are
+    fitted at once: each fit is a series of small Spark jobs, and submitting
+    independent fits from several threads lets the scheduler interleave them.
+    Returns, and writes to ``model_dir/metrics``, one row per model with error
+    and confusion cells.
     """
     spark = labeled.sparkSession
     rows_path = f"{model_dir}/training-rows"
     if not storage.committed(spark, rows_path):
         training_rows(labeled).write.mode("overwrite").parquet(rows_path)
     train = spark.read.parquet(rows_path).cache()
-    models = []
+
+    def fit(k: int, view: str) -> RandomForestClassificationModel:
+        if storage.exists(spark, _manifest_path(model_dir, k)):
+            return RandomForestClassificationModel.load(_model_path(model_dir, k))
+        model = E.train_forest(P.orient(train, view), seed=seed + k, **params)
+        model.write().overwrite().save(_model_path(model_dir, k))
+        storage.write_text_file(spark, _manifest_path(model_dir, k), json.dumps(
+            {"model": k, "view": view, "path": _model_path(model_dir, k), "seed": seed + k}) + "\n")
+        return model
+
     try:
-        for k, view in enumerate(views, start=1):
-            manifest = _manifest_path(model_dir, k)
-            if storage.exists(spark, manifest):
-                models.append(RandomForestClassificationModel.load(_model_path(model_dir, k)))
-                continue
-            model = E.train_forest(P.orient(train, view), seed=seed + k, **params)
-            model.write().overwrite().save(_model_path(model_dir, k))
-            storage.write_text_file(spark, manifest, json.dumps(
-                {"model": k, "view": view, "path": _model_path(model_dir, k), "seed": seed + k}) + "\n")
-            models.append(model)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [pool.submit(fit, k, view) for k, view in enumerate(views, start=1)]
+            models = [f.result() for f in futures]
     finally:
         train.unpersist()
 
