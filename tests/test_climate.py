@@ -129,3 +129,16 @@ def test_query_matches_reference_sql(spark, data_root, folder, name, sql):
 def test_declared_schema_is_used(spark, data_root):
     raw = jobs.read_raw(spark, f"{data_root}/sf0.001")
     assert raw.schema == WEATHER_OBS_SCHEMA
+
+
+def test_pair_means_outer_match(raw):
+    got = {r.station: (r.mean_tmax, r.mean_tmin) for r in climate.pair_means(climate.element_means(raw)).collect()}
+    assert got == {"S1": ((100 + 200 + 60 + 999) / 4, -50.0), "S2": (0.0, 5.0)}
+
+
+def test_cluster_by_station_orders_years(raw):
+    clustered = climate.cluster_by_station(climate.station_year_means(raw))
+    rows = clustered.rdd.glom().collect()
+    for part in rows:
+        keys = [(r.station, r.year) for r in part]
+        assert keys == sorted(keys)

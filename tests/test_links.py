@@ -84,3 +84,21 @@ def test_graph_shape(parsed):
     inl = {r.vertex: [tuple(s) for s in r.sources] for r in L.inlinks(g).collect()}
     assert inl["A"] == [("H", 1)]
     assert inl["B"] == [("A", 3), ("B", 6)]
+
+
+def test_bz2_dump_round_trip(spark, tmp_dir):
+    import bz2
+    # Made-up pages rendered from known links into a compressed dump file.
+    edges = {("P1", "P2"), ("P1", "P3"), ("P2", "P1"), ("P3", "P3"), ("P4", "P1")}
+    pages = sorted({s for s, _ in edges} | {"P5"})
+    lines = []
+    for p in pages:
+        anchors = "".join(f"<a href='../x/{d}.html'/>" for s, d in sorted(edges) if s == p)
+        lines.append(f"{p}:<html><a href='../x/Nav.html'/><div id='bodyContent'>{anchors}"
+                     f"<a href='../x/User~x.html'/></div></html>")
+    with open(f"{tmp_dir}/dump-000.txt.bz2", "wb") as fh:
+        fh.write(bz2.compress(("\n".join(lines) + "\n").encode("utf-8")))
+    dump = page_io.read_dump_files(spark, f"{tmp_dir}/dump-000.txt.bz2")
+    parsed = L.extract_hrefs(page_io.read_page_dump(dump))
+    assert {(r.src, r.dst) for r in L.page_links(parsed).collect()} == edges
+    assert {r.vertex for r in L.kept_page_names(parsed).collect()} == set(pages)
