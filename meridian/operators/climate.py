@@ -154,6 +154,27 @@ def with_partial_means(partials: DataFrame) -> DataFrame:
             .withColumn("mean_tmax", F.try_divide(F.col("tmax_sum").cast("double"), F.col("tmax_count"))))
 
 
+def station_year_coverage(raw: DataFrame) -> DataFrame:
+    """Per station and year: days with a counted TMIN, with a counted TMAX, with
+    both, and the share of the year's days that have both.
+
+    Readings are first reduced to one row per (station, day) — a key spread
+    over many days even for the busiest station — and then counted per year.
+    """
+    per_day = (counted_readings(raw, need_day=True, keep=("obs_day",))
+               .groupBy("station", "year", "obs_day")
+               .agg(F.max((F.col("element") == "TMIN").cast("int")).alias("has_tmin"),
+                    F.max((F.col("element") == "TMAX").cast("int")).alias("has_tmax")))
+    days_in_year = F.when(((F.col("year") % 4 == 0) & (F.col("year") % 100 != 0)) | (F.col("year") % 400 == 0),
+                          F.lit(366)).otherwise(F.lit(365))
+    return (per_day.groupBy("station", "year")
+            .agg(F.sum("has_tmin").cast("long").alias("tmin_days"),
+                 F.sum("has_tmax").cast("long").alias("tmax_days"),
+                 F.count_if((F.col("has_tmin") == 1) & (F.col("has_tmax") == 1)).alias("both_days"))
+            .select("station", F.col("year").cast("int").alias("year"), "tmin_days", "tmax_days", "both_days",
+                    (F.col("both_days") / days_in_year).alias("coverage")))
+
+
 def stations_per_year(raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate number of distinct reporting stations per year.
 

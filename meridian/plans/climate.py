@@ -214,6 +214,10 @@ def merge_station_partials_query(spark: SparkSession, tables_dir: str) -> DataFr
     return merge_station_partials_job(read_raw(spark, tables_dir), scratch_dir(spark, "station-partials"))
 
 
+def station_year_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.station_year_coverage(read_raw(spark, tables_dir))
+
+
 def approx_stations_per_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.stations_per_year(read_raw(spark, tables_dir))
 
@@ -304,3 +308,16 @@ SELECT year({_DAY_SQL})::INTEGER AS year, count(DISTINCT station)::DOUBLE AS sta
 FROM weather_obs WHERE ({_VALUE_SQL}) IS NOT NULL AND ({_DAY_SQL}) IS NOT NULL
 GROUP BY 1
 """
+
+STATION_YEAR_COVERAGE_SQL = f"""
+SELECT station, year, sum(has_tmin)::BIGINT AS tmin_days, sum(has_tmax)::BIGINT AS tmax_days,
+       count(*) FILTER (WHERE has_tmin = 1 AND has_tmax = 1) AS both_days,
+       count(*) FILTER (WHERE has_tmin = 1 AND has_tmax = 1)::DOUBLE
+         / CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 366 ELSE 365 END AS coverage
+FROM (SELECT station, year, obs_day, max((element = 'TMIN')::INTEGER) AS has_tmin,
+             max((element = 'TMAX')::INTEGER) AS has_tmax
+      FROM (SELECT *, year({_DAY_SQL})::INTEGER AS year FROM weather_obs
+            WHERE element IN ('TMIN', 'TMAX') AND ({_VALUE_SQL}) IS NOT NULL AND ({_DAY_SQL}) IS NOT NULL)
+      GROUP BY station, year, obs_day)
+GROUP BY station, year
+"""

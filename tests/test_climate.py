@@ -115,6 +115,7 @@ CASES = [
     ("station_yearly_series", jobs.STATION_YEARLY_SERIES_SQL),
     ("batch_station_partials", jobs.BATCH_STATION_PARTIALS_SQL),
     ("merge_station_partials", jobs.MERGED_STATION_PARTIALS_SQL),
+    ("station_year_coverage", jobs.STATION_YEAR_COVERAGE_SQL),
 ]
 
 
@@ -142,3 +143,9 @@ def test_cluster_by_station_orders_years(raw):
     for part in rows:
         keys = [(r.station, r.year) for r in part]
         assert keys == sorted(keys)
+
+
+def test_coverage_hand(raw):
+    got = {(r.station, r.year): (r.tmin_days, r.tmax_days, r.both_days) for r in
+           climate.station_year_coverage(raw).collect()}
+    assert got == {("S1", 1888): (1, 2, 1), ("S1", 1889): (0, 1, 0), ("S2", 1889): (1, 0, 0)}
