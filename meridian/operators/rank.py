@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -95,11 +96,19 @@ def pagerank_step(edges: DataFrame, ranks: DataFrame, n: int, dangling: float,
                     "prev_rank"))
 
 
+def _keep_partitioned(df: DataFrame, partitions: int, key: str) -> DataFrame:
+    """Hash-partition by ``key`` and keep the result.
+
+    A persisted relation reports its partitioning to the planner, so later
+    joins on ``key`` read it in place; if an executor is lost its blocks are
+    recomputed from the (short) lineage.
+    """
+    return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _prepare(edges: DataFrame, vertices: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
-    """Partition edges by source and vertices by vertex, once, and keep them."""
-    e = edges.select("src", "dst").repartition(partitions, "src").checkpoint(eager=True)
-    v = vertices.select("vertex", "out_degree").repartition(partitions, "vertex").checkpoint(eager=True)
-    return e, v
+    """Partition edges by source once and keep them for every step."""
+    return _keep_partitioned(edges.select("src", "dst"), partitions, "src"), vertices.select("vertex", "out_degree")
 
 
 def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS,
@@ -141,14 +150,20 @@ def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS
         ranks, d, _ = _materialize_vector(start, f"{ranks_root}/{storage.version_name(0)}", "vertex")
         step = 0
 
-    while step < (max_iterations if tolerance is not None else iterations):
-        step += 1
-        durable = step % durable_every == 0 or (tolerance is None and step == iterations)
-        ranks, d, change = _materialize_vector(
-            pagerank_step(e, ranks, n, d, damping),
-            f"{ranks_root}/{storage.version_name(step)}" if durable else None, "vertex")
-        if tolerance is not None and change < tolerance:
-            break
+    try:
+        while step < (max_iterations if tolerance is not None else iterations):
+            step += 1
+            durable = step % durable_every == 0 or (tolerance is None and step == iterations)
+            # One shuffle of the vector per step; both joins of the step read it in place.
+            current = _keep_partitioned(ranks, parts, "vertex")
+            ranks, d, change = _materialize_vector(
+                pagerank_step(e, current, n, d, damping),
+                f"{ranks_root}/{storage.version_name(step)}" if durable else None, "vertex")
+            current.unpersist()
+            if tolerance is not None and change < tolerance:
+                break
+    finally:
+        e.unpersist()
     return ranks.select("vertex", "rank")
 
 
@@ -251,20 +266,27 @@ def matrix_pagerank(dictionary: DataFrame, matrix: DataFrame, by: str = "row",
         return spark.createDataFrame([], "id long, vertex string, rank double")
     use_rows = by == "row" and n <= max_broadcast_rows
     key = "row" if use_rows else "col"
-    m = matrix.select("row", "col", "weight").repartition(parts, key).checkpoint(eager=True)
-    ids = dictionary.select("id", "out_degree").repartition(parts, "id").checkpoint(eager=True)
+    m = _keep_partitioned(matrix.select("row", "col", "weight"), parts, key)
+    ids = _keep_partitioned(dictionary.select("id", "out_degree"), parts, "id")
     product: Callable[[DataFrame, DataFrame], DataFrame] = matvec_by_row if use_rows else matvec_by_column
 
     vec_root = f"{work_dir}/vectors"
     vec, d, _ = _materialize_vector(ids.withColumn("rank", F.lit(1.0 / n)),
                                     f"{vec_root}/{storage.version_name(0)}", "id")
-    for step in range(1, iterations + 1):
-        prod = product(m, vec)
-        base = (1.0 - damping) / n + damping * d / n
-        new = (ids.join(prod, F.col("id") == F.col("row"), "left")
-               .select("id", "out_degree",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("value", F.lit(0.0))).alias("rank")))
-        vec, d, _ = _materialize_vector(new, f"{vec_root}/{storage.version_name(step)}", "id")
+    try:
+        for step in range(1, iterations + 1):
+            current = vec if use_rows else _keep_partitioned(vec, parts, "id")
+            prod = product(m, current)
+            base = (1.0 - damping) / n + damping * d / n
+            new = (ids.join(prod, F.col("id") == F.col("row"), "left")
+                   .select("id", "out_degree",
+                           (F.lit(base) + F.lit(damping) * F.coalesce("value", F.lit(0.0))).alias("rank")))
+            vec, d, _ = _materialize_vector(new, f"{vec_root}/{storage.version_name(step)}", "id")
+            if not use_rows:
+                current.unpersist()
+    finally:
+        m.unpersist()
+        ids.unpersist()
     return (vec.join(dictionary.select("id", "vertex"), "id")
             .select("id", "vertex", "rank"))
 

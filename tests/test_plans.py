@@ -1,5 +1,7 @@
-"""Physical-plan shape: one exchange for station means, pruned scans, and no
-Python evaluation outside the anchor scan."""
+"""Physical-plan shape: one exchange for station means, pruned scans, no
+Python evaluation outside the anchor scan, and no edge shuffle per PageRank step."""
+
+from pyspark.sql import functions as F
 
 from meridian.operators import climate, ensemble, patches
 from meridian.operators import links as L
@@ -39,19 +41,20 @@ def test_no_python_outside_anchor_scan(spark, data_root):
     assert "MapInArrow" in _plan(parsed)
 
 
-def test_pagerank_step_does_not_shuffle_partitioned_edges(spark):
+def test_pagerank_step_does_not_shuffle_edges(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "src string, dst string") \
-            .repartition(parts, "src")
-        ranks = spark.createDataFrame([("a", 2, 0.3), ("b", 1, 0.3), ("c", 0, 0.4)],
-                                      "vertex string, out_degree long, rank double").repartition(parts, "vertex")
-        step = R.pagerank_step(edges, ranks, 3, 0.4)
-        text = step._jdf.queryExecution().executedPlan().toString()
-        # edges and ranks keep their partitioning through both joins: the only
-        # exchange the planner adds is the one for the per-target partial sums
-        assert text.count("ENSURE_REQUIREMENTS") == 1
-        assert "Exchange hashpartitioning(dst" in text
+        edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "src string, dst string")
+        vertices = spark.createDataFrame([("a", 2), ("b", 1), ("c", 0)], "vertex string, out_degree long")
+        e, v = R._prepare(edges, vertices, parts)
+        ranks = R._keep_partitioned(v.withColumn("rank", F.lit(1 / 3)), parts, "vertex")
+        step = R.pagerank_step(e, ranks, 3, 1 / 3)
+        step.collect()
+        final = step._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+        # the kept edges and vector are joined in place: the only exchange the
+        # planner adds is the one for the per-target partial sums
+        assert final.count("ENSURE_REQUIREMENTS") == 1
+        assert "Exchange hashpartitioning(dst" in final
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
