@@ -74,6 +74,18 @@ def resume_pagerank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_pagerank_job(read_snapshot(spark, tables_dir), scratch_dir(spark, "resume-pagerank"))
 
 
+def snapshot_rank_drift_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vertex: its stored rank (r0), the rank after resuming ten steps, and
+    the change, to judge whether the stopped run had converged."""
+    out = scratch_dir(spark, "snapshot-drift")
+    clean = load_snapshot_job(read_snapshot(spark, tables_dir), out)
+    n = clean.count()
+    resumed = rank_snapshot(clean, R.ITERATIONS, f"{out}/rank", use_stored=True)
+    return (S.starting_ranks(clean, n).select("vertex", F.col("rank").alias("stored_rank"))
+            .join(resumed.withColumnRenamed("rank", "resumed_rank"), "vertex")
+            .withColumn("change", F.col("resumed_rank") - F.col("stored_rank")))
+
+
 def snapshot_pagerank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean, _, out = _clean_stored(spark, tables_dir, "snapshot-pagerank")
     return rank_snapshot(clean, R.ITERATIONS, f"{out}/rank", use_stored=False)
@@ -211,3 +223,10 @@ SELECT ids.id, e.dst AS vertex, sum(r0.rank / r0.out_degree) AS value
 FROM edges e JOIN r0 ON e.src = r0.vertex JOIN ids ON ids.vertex = e.dst
 GROUP BY ids.id, e.dst
 """
+
+SNAPSHOT_RANK_DRIFT_SQL = f"""
+WITH resumed AS ({RESUMED_PAGERANK_SQL}),
+{_CLEAN_SNAPSHOT_CTES}
+SELECT r0.vertex, r0.rank AS stored_rank, resumed.rank AS resumed_rank, resumed.rank - r0.rank AS change
+FROM r0 JOIN resumed ON r0.vertex = resumed.vertex
+"""

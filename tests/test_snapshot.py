@@ -16,6 +16,7 @@ CASES = [
     ("snapshot_matvec_by_row", jobs.SNAPSHOT_MATVEC_SQL),
     ("snapshot_matvec_by_column", jobs.SNAPSHOT_MATVEC_SQL),
     ("snapshot_matrix_tables", jobs.SNAPSHOT_DICTIONARY_SQL),
+    ("snapshot_rank_drift", jobs.SNAPSHOT_RANK_DRIFT_SQL),
 ]
 
 
