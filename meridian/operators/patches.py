@@ -30,8 +30,8 @@ VIEWS = {
 DIHEDRAL_VIEWS = ("identity", "flip_lr", "rot90_ccw", "flip_ud",
                   "anti_transpose", "transpose", "rot180", "rot90_cw")
 
-# The eight training views as the original training program composes them;
-# models 6 and 8 repeat the views of models 5 and 3.
+# The classic eight-model composition of training views, in which model 6
+# repeats the view of model 5 and model 8 repeats that of model 3.
 REFERENCE_VIEWS = ("identity", "flip_lr", "rot90_ccw", "flip_ud",
                    "anti_transpose", "anti_transpose", "rot180", "rot90_ccw")
 

@@ -1,7 +1,7 @@
 """Text reports: one line per key, as the batch jobs publish their results.
 
 Lines are built with column expressions and written with the text writer, so
-formatting runs inside the scan and nothing passes through the driver.
+formatting runs inside the scan and nothing passes through the Spark driver.
 """
 
 from __future__ import annotations
