@@ -14,6 +14,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROOT_CONF = "spark.meridian.checkpointRoot"
+
+
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(ROOT_CONF, None) or None
 
 
 def build_session(master: str | None = None, app_name: str = "meridian",
@@ -42,8 +47,10 @@ def build_session(master: str | None = None, app_name: str = "meridian",
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
+    if checkpoint_dir and not _configured_root(spark):
+        # spark.checkpoint.dir is fixed once the context exists; record the
+        # folder under this library's own key and give it to the context.
+        spark.conf.set(ROOT_CONF, checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -54,11 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when it is unset: a machine-local temporary folder would not survive
     the loss of the machine, so there is no silent fallback.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = _configured_root(spark)
     if not root and _is_local(spark):
         # A single-machine session: its local disk is the only shared storage.
         root = tempfile.mkdtemp(prefix="meridian-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(ROOT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
