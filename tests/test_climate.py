@@ -4,7 +4,7 @@ against its reference SQL on the small and the odd table sets."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 from meridian.operators import climate
 from meridian.plans import climate as jobs
 from meridian.sources import observations as obs_io

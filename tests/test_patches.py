@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 from meridian.operators import ensemble as E
 from meridian.operators import patches as P
 from meridian.plans import ensemble as jobs

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 from meridian.operators import snapshot as S
 from meridian.plans import snapshot as jobs
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from meridian.operators import climate
 from meridian.sources import observations as obs_io
 from meridian.sources.tables import read_table
