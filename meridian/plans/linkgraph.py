@@ -143,8 +143,16 @@ def ranking_job(sg: StoredGraph, work_dir: str, iterations: int = R.ITERATIONS,
     return ranks
 
 
+def stored_ranking_dir(sg: StoredGraph, iterations: int = R.ITERATIONS) -> str:
+    """Where the ranking of a stored graph keeps its step vectors.  It sits
+    beside the parsed graph, so a later job over the same input resumes from
+    the last written step instead of ranking again."""
+    return f"{sg.store_dir}/ranking-{iterations}"
+
+
 def wiki_pagerank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking_job(stored_graph(spark, tables_dir), scratch_dir(spark, "wiki-pagerank"))
+    sg = stored_graph(spark, tables_dir)
+    return ranking_job(sg, stored_ranking_dir(sg))
 
 
 def wiki_pagerank_partial_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,9 +161,8 @@ def wiki_pagerank_partial_policy_query(spark: SparkSession, tables_dir: str) ->
 
 
 def wiki_pagerank_top100_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = scratch_dir(spark, "wiki-top100")
-    ranks = ranking_job(stored_graph(spark, tables_dir), work)
-    return R.top_ranked(ranks, 100)
+    sg = stored_graph(spark, tables_dir)
+    return R.top_ranked(ranking_job(sg, stored_ranking_dir(sg)), 100)
 
 
 def matrix_ranking_job(sg: StoredGraph, work_dir: str, by: str) -> DataFrame:
