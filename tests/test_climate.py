@@ -149,3 +149,22 @@ def test_coverage_hand(raw):
     got = {(r.station, r.year): (r.tmin_days, r.tmax_days, r.both_days) for r in
            climate.station_year_coverage(raw).collect()}
     assert got == {("S1", 1888): (1, 2, 1), ("S1", 1889): (0, 1, 0), ("S2", 1889): (1, 0, 0)}
+
+
+def test_feed_reader_keeps_short_and_long_lines(spark, tmp_dir):
+    import os
+    # Made-up feed files: a full line, a short line and a line with extra fields, in two folders.
+    os.makedirs(f"{tmp_dir}/a")
+    os.makedirs(f"{tmp_dir}/b")
+    with open(f"{tmp_dir}/a/feed-1.csv", "w") as fh:
+        fh.write("S1,18880101,TMAX,100,,,E,0700\nS1,18880102,TMIN,-5\n")
+    with open(f"{tmp_dir}/b/feed-2.csv", "w") as fh:
+        fh.write("S2,18890101,TMAX,60,,,E,0800,extra,fields\n")
+    raw = obs_io.read_observation_feed(spark, f"{tmp_dir}/a", f"{tmp_dir}/b")
+    rows = sorted((r.station, r.obs_day, r.element, r.value, r.obs_time, r.ingest_file.rsplit("/", 1)[-1])
+                  for r in raw.collect())
+    assert rows == [("S1", "18880101", "TMAX", "100", "0700", "feed-1.csv"),
+                    ("S1", "18880102", "TMIN", "-5", None, "feed-1.csv"),
+                    ("S2", "18890101", "TMAX", "60", "0800", "feed-2.csv")]
+    got = {r.station: (r.mean_tmin, r.mean_tmax) for r in climate.station_means(raw).collect()}
+    assert got == {"S1": (-5.0, 100.0), "S2": (None, 60.0)}
