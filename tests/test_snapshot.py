@@ -65,3 +65,12 @@ def test_resume_mass_law(spark, data_root):
     (summary,) = jobs.snapshot_dangling_mass_query(spark, d).collect()
     total = sum(r.rank for r in jobs.resume_pagerank_query(spark, d).collect())
     assert total == pytest.approx(1 + 0.85 ** 10 * (summary.total_mass - 1), abs=1e-9)
+
+
+def test_text_round_trip_on_odd_snapshot(spark, data_root, tmp_dir):
+    raw = jobs.read_snapshot(spark, f"{data_root}/odd")
+    jobs.export_snapshot_text_job(raw, tmp_dir)
+    back = S.parse_snapshot_lines(spark.read.text(f"{tmp_dir}/text"))
+    want = sorted((r.vertex, tuple(r.links), r.rank) for r in S.clean_snapshot(raw).collect())
+    got = sorted((r.vertex, tuple(r.links), r.rank) for r in back.collect())
+    assert got == want
