@@ -3,6 +3,7 @@ predictions, and a restarted training run skips saved models."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meridian.operators import ensemble as E
 from meridian.operators import patches as P
@@ -69,3 +70,17 @@ def test_predictions_do_not_depend_on_partitioning(spark, labeled, tmp_dir):
     one = {r.patch_id: r.votes for r in E.score(models, test.coalesce(1)).collect()}
     many = {r.patch_id: r.votes for r in E.score(models, test.repartition(7)).collect()}
     assert one == many
+
+
+def test_stream_prediction_equals_batch(spark, labeled, tmp_dir):
+    from meridian.streaming import patches as patch_stream
+    model_dir = f"{tmp_dir}/models"
+    jobs.train_ensemble_job(labeled, model_dir, P.DIHEDRAL_VIEWS[:3], **SMALL_FOREST)
+    unlabeled = labeled.select("patch_id", "pixels", F.lit("?").alias("extra"))
+    batch = jobs.predict_job(unlabeled, model_dir, f"{tmp_dir}/batch").collect()
+    src = f"{tmp_dir}/arrivals"
+    unlabeled.where("patch_id % 2 = 0").write.parquet(f"{src}/a")
+    unlabeled.where("patch_id % 2 = 1").write.parquet(f"{src}/b")
+    streamed = patch_stream.stream_predictions(spark, f"{src}/*", jobs.load_ensemble(spark, model_dir),
+                                               f"{tmp_dir}/stream", max_files_per_trigger=1).collect()
+    assert sorted(tuple(r) for r in streamed) == sorted(tuple(r) for r in batch)
