@@ -11,6 +11,7 @@ the classifier cannot fit the noise of the toxic examples.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -125,15 +126,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     return known[used], fit_weights(positive, rows[column >= 0], column[column >= 0], int(used.sum()), prior)
 
 
+def _scores(texts: pa.Array, known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    rows, columns = _present(texts, known)
+    return 1 / (1 + np.exp(-np.clip(np.bincount(rows, weights[columns], len(texts)) + weights[-1], -700, 700)))
+
+
 def score_toxicity(docs: DataFrame, known: np.ndarray, weights: np.ndarray) -> DataFrame:
     """(doc_id, score) for every document; null and empty texts get the score of a
     text without known words."""
     def score(batches):
         for part in blocks(batches):
-            rows, columns = _present(part.column(1), known)
-            z = np.bincount(rows, weights[columns], part.num_rows) + weights[-1]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(1 / (1 + np.exp(-np.clip(z, -700, 700))))], ["doc_id", "score"])
+                [part.column(0), pa.array(_scores(part.column(1), known, weights))], ["doc_id", "score"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
@@ -144,3 +148,13 @@ def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(docs, *model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more."""
+    known, weights = train_toxicity(docs, labels)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(_scores(pa.array(texts, pa.string(), from_pandas=True), known, weights))
+    return docs.filter(score(F.col("text")) < threshold)
