@@ -52,7 +52,7 @@ def _merge_equal(batches):
         last = np.flatnonzero(np.r_[(run[1:] != run[:-1]) | (digest[1:] != digest[:-1]), True])
         copies = np.add.reduceat(rows.column(4).to_numpy(), np.r_[0, last[:-1] + 1])
         kept = rows.take(pa.array(last))
-        merged = pa.RecordBatch.from_arrays([*kept.columns[:4], pa.array(copies)], names=rows.schema.names)
+        merged = pa.RecordBatch.from_arrays([*kept.columns[:4], pa.array(copies)], schema=rows.schema)
         left = merged.slice(merged.num_rows - 1)
         yield merged.slice(0, merged.num_rows - 1)
     if left is not None:
