@@ -29,93 +29,97 @@ UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    np.negative(x, out=x)
-    np.minimum(x, 60, out=x)
-    np.exp(x, out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
+def _bounded(x: np.ndarray) -> np.ndarray:
+    """x / (1 + |x|), a bounded activation that costs a division instead of an exponential."""
+    return x / (np.abs(x) + 1)
 
 
 class ByteNetwork:
     """Weights, forward pass and gradients.
 
-    Each direction has ``inputs`` (a row for each byte value with what it adds to
+    Each direction has ``inputs`` (a column for each byte value with what it adds to
     the update gate, reset gate and candidate) and ``hidden`` (from the last state
-    to the same three); ``out`` maps both states to the languages.
+    to the same three); ``out`` maps both states to the languages.  Windows are the
+    last axis of all arrays, so every operation runs along contiguous memory.
     """
 
     def __init__(self, languages: list[str], seed: int = 0):
         rng = np.random.default_rng(seed)
         make = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
         self.languages = languages
-        self.weights = {"inputs0": make(256, 3 * HIDDEN), "hidden0": make(HIDDEN, 3 * HIDDEN),
-                        "inputs1": make(256, 3 * HIDDEN), "hidden1": make(HIDDEN, 3 * HIDDEN),
-                        "out": make(2 * HIDDEN, len(languages)), "bias": np.zeros(len(languages), np.float32)}
+        self.weights = {"inputs0": make(3 * HIDDEN, 256), "hidden0": make(3 * HIDDEN, HIDDEN),
+                        "inputs1": make(3 * HIDDEN, 256), "hidden1": make(3 * HIDDEN, HIDDEN),
+                        "out": make(len(languages), 2 * HIDDEN), "bias": np.zeros((len(languages), 1), np.float32)}
 
-    def _read(self, side: int, data: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States after each byte, (window length, windows, HIDDEN); ``data`` has a row for each step."""
+    def _read(self, side: int, data: np.ndarray, states: np.ndarray, keep: list | None = None) -> None:
+        """Fill ``states`` (length, HIDDEN, windows) after each byte; ``data`` has a row for each step."""
         inputs, hidden = self.weights[f"inputs{side}"], self.weights[f"hidden{side}"]
-        h = np.zeros((data.shape[1], HIDDEN), np.float32)
-        states = np.empty((*data.shape, HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, data.shape[1]), np.float32)
         for t in range(len(data)):
-            x, s = inputs[data[t]], h @ hidden
-            gates = _sigmoid(x[:, :2 * HIDDEN] + s[:, :2 * HIDDEN])
-            z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            c = _sigmoid(2 * (x[:, 2 * HIDDEN:] + r * s[:, 2 * HIDDEN:])) * 2 - 1  # tanh
+            x, s = inputs.take(data[t], axis=1, mode="clip"), hidden @ h
+            x[:2 * HIDDEN] += s[:2 * HIDDEN]
+            gates = _bounded(x[:2 * HIDDEN])
+            gates += 1
+            gates *= 0.5
+            z, r = gates[:HIDDEN], gates[HIDDEN:]
+            c = r * s[2 * HIDDEN:]
+            c += x[2 * HIDDEN:]
+            c = _bounded(c)
             if keep is not None:
-                keep.append((h, z, r, c, s[:, 2 * HIDDEN:]))
-            h = c + z * (h - c)
+                keep.append((h, z, r, c, s[2 * HIDDEN:]))
+            h = h - c
+            h *= z
+            h += c
             states[t] = h
-        return states
 
     def positions(self, windows: np.ndarray, keep: tuple[list, list] | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Language probabilities of every byte, (length, windows, languages), and both states."""
-        data = np.ascontiguousarray(windows.T)
-        ahead = self._read(0, data, keep and keep[0])
-        back = self._read(1, data[::-1], keep and keep[1])[::-1]
-        states = np.concatenate([ahead, back], axis=2)
-        logits = states.reshape(-1, 2 * HIDDEN) @ self.weights["out"] + self.weights["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=1, keepdims=True)
-        return logits.reshape(*data.shape, -1), states
+        """Language probabilities of every byte, (length, languages, windows), and both states."""
+        data = np.ascontiguousarray(windows.T).astype(np.intp)
+        states = np.empty((len(data), 2 * HIDDEN, data.shape[1]), np.float32)
+        self._read(0, data, states[:, :HIDDEN], keep and keep[0])
+        self._read(1, data[::-1], states[::-1, HIDDEN:], keep and keep[1])
+        p = self.weights["out"] @ states
+        p += self.weights["bias"]
+        p -= p.max(axis=1, keepdims=True)
+        np.exp(p, out=p)
+        p /= p.sum(axis=1, keepdims=True)
+        return p, states
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean log loss over all positions and its gradients, back through time."""
         keep = ([], [])
         p, states = self.positions(windows, keep)
-        steps, n, _ = p.shape
-        loss = -float(np.log(p[:, np.arange(n), labels] + 1e-9).mean())
+        steps, _, n = p.shape
+        loss = -float(np.log(p[:, labels, np.arange(n)] + 1e-9).mean())
         d = p.copy()
-        d[:, np.arange(n), labels] -= 1
+        d[:, labels, np.arange(n)] -= 1
         d /= steps * n
-        flat = d.reshape(steps * n, -1)
-        g = {"out": states.reshape(steps * n, -1).T @ flat, "bias": flat.sum(axis=0)}
-        d_states = (flat @ self.weights["out"].T).reshape(steps, n, 2 * HIDDEN)
+        g = {"out": np.einsum("tln,thn->lh", d, states, optimize=True), "bias": d.sum(axis=(0, 2))[:, None]}
+        d_states = self.weights["out"].T @ d
         data = windows.T
         for side in (0, 1):
-            own = d_states[:, :, side * HIDDEN:(side + 1) * HIDDEN]
-            seen = data if side == 0 else data[::-1]
-            own = own if side == 0 else own[::-1]
+            own, seen = d_states[:, side * HIDDEN:(side + 1) * HIDDEN], data
+            if side:
+                own, seen = own[::-1], seen[::-1]
             hidden = self.weights[f"hidden{side}"]
-            g_in, g_hid = np.zeros((256, 3 * HIDDEN), np.float32), np.zeros_like(hidden)
-            dh = np.zeros((n, HIDDEN), np.float32)
+            g_hidden, steps_in = np.zeros_like(hidden), np.empty((steps, 3 * HIDDEN, n), np.float32)
+            dh = np.zeros((HIDDEN, n), np.float32)
             for t in range(steps - 1, -1, -1):
                 h, z, r, c, s = keep[side][t]
                 dh = dh + own[t]
-                dc = dh * (1 - z) * (1 - c * c)
-                dz = dh * (h - c) * z * (1 - z)
-                dr = dc * s * r * (1 - r)
-                dx = np.concatenate([dz, dr, dc], axis=1)
-                ds = np.concatenate([dz, dr, dc * r], axis=1)
-                g_hid += h.T @ ds
-                np.add.at(g_in, seen[t], dx)
-                dh = dh * z + ds @ hidden.T
-            g[f"inputs{side}"], g[f"hidden{side}"] = g_in, g_hid
+                dc = dh * (1 - z) * (1 - np.abs(c)) ** 2
+                dz = dh * (h - c) * (1 - np.abs(2 * z - 1)) ** 2 / 2
+                dr = dc * s * (1 - np.abs(2 * r - 1)) ** 2 / 2
+                steps_in[t] = np.concatenate([dz, dr, dc])
+                ds = np.concatenate([dz, dr, dc * r])
+                g_hidden += ds @ h.T
+                dh = dh * z + hidden.T @ ds
+            flat, at = steps_in.transpose(1, 0, 2).reshape(3 * HIDDEN, -1), seen.reshape(-1)
+            g[f"inputs{side}"] = np.stack([np.bincount(at, row, 256) for row in flat]).astype(np.float32)
+            g[f"hidden{side}"] = g_hidden
         return loss, g
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int = 400, batch: int = 192,
+    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int = 300, batch: int = 192,
             rate: float = 0.02, seed: int = 0) -> "ByteNetwork":
         rng = np.random.default_rng(seed)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -141,10 +145,9 @@ class ByteNetwork:
         total = np.zeros((len(texts), len(self.languages)))
         for a in range(0, len(data), BATCH_WINDOWS):
             p, _ = self.positions(data[a:a + BATCH_WINDOWS])
-            p *= (np.arange(WINDOW)[:, None] < used[a:a + BATCH_WINDOWS])[:, :, None]
-            sums = p.sum(axis=0)
-            for k in range(sums.shape[1]):
-                total[:, k] += np.bincount(owner[a:a + BATCH_WINDOWS], sums[:, k], len(texts))
+            p *= (np.arange(WINDOW)[:, None] < used[a:a + BATCH_WINDOWS])[:, None, :]
+            for k, sums in enumerate(p.sum(axis=0)):
+                total[:, k] += np.bincount(owner[a:a + BATCH_WINDOWS], sums, len(texts))
         return total / np.maximum(lengths, 1)[:, None]
 
 
