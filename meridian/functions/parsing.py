@@ -45,4 +45,5 @@ def url_decode_or_raw(text: str | Column) -> Column:
     """Percent-decode as UTF-8 with '+' as a space; keep the raw text when a
     '%' is not followed by two hex digits."""
     t = _col(text)
-    return F.coalesce(F.try_url_decode(t), t)
+    # The decoder itself accepts signs after a '%'.
+    return F.when(t.rlike("%(?![0-9A-Fa-f]{2})"), t).otherwise(F.coalesce(F.try_url_decode(t), t))

@@ -18,10 +18,11 @@ resume from its last whole step.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from meridian.session import checkpoint_root, scratch_dir, shuffle_partitions
@@ -30,14 +31,9 @@ from meridian.sources import storage
 DAMPING = 0.85
 ITERATIONS = 10
 
-# Rank vectors up to this many entries may be copied to every task in the
-# row-split matrix product; larger ones use the column-split product.
-MAX_BROADCAST_VECTOR_ROWS = 5_000_000
-
-# Dictionaries (name -> id) up to this many rows are copied to every task when
-# edges are encoded, so hub targets never meet in one join task; larger ones
-# are shuffle-joined, where adaptive execution splits skewed partitions.
-MAX_BROADCAST_DICTIONARY_ROWS = 2_000_000
+# The entries of one matrix row are kept in up to this many parts, so a hub that
+# most pages link to does not meet in one task.
+ROW_PARTS = 64
 
 
 def _materialize(df: DataFrame, path: str | None) -> DataFrame:
@@ -96,14 +92,14 @@ def pagerank_step(edges: DataFrame, ranks: DataFrame, n: int, dangling: float,
                     "prev_rank"))
 
 
-def _keep_partitioned(df: DataFrame, partitions: int, key: str) -> DataFrame:
-    """Hash-partition by ``key`` and keep the result.
+def _keep_partitioned(df: DataFrame, partitions: int, *keys: str | Column) -> DataFrame:
+    """Hash-partition by ``keys`` and keep the result.
 
     A persisted relation reports its partitioning to the planner, so later
-    joins on ``key`` read it in place; if an executor is lost its blocks are
+    joins on them read it in place; if an executor is lost its blocks are
     recomputed from the (short) lineage.
     """
-    return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _prepare(edges: DataFrame, vertices: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
@@ -111,6 +107,16 @@ def _prepare(edges: DataFrame, vertices: DataFrame, partitions: int) -> tuple[Da
     return _keep_partitioned(edges.select("src", "dst"), partitions, "src"), vertices.select("vertex", "out_degree")
 
 
+def _ranking_key(edges: DataFrame, vertices: DataFrame, initial: DataFrame | None, damping: float) -> str:
+    """A short key for what a ranking depends on, whatever the order of its rows."""
+    parts = [repr(damping)]
+    for df in (edges, vertices, initial):
+        if df is not None:
+            row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+            parts += [str(x) for x in row]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
 def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS,
              damping: float = DAMPING, initial: DataFrame | None = None,
              work_dir: str | None = None, tolerance: float | None = None,
@@ -120,10 +126,12 @@ def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS
     ``vertices`` has (vertex, out_degree); ``edges`` (src, dst) distinct.
     ``initial`` (vertex, rank) gives a starting vector; NULL or missing ranks
     start at 1/N.  With ``tolerance`` the loop runs until the L1 change of a
-    step falls below it (at most ``max_iterations`` steps), else exactly
-    ``iterations`` steps.  Step k's vector is written to
-    ``work_dir/ranks/v=k``; a rerun with the same ``work_dir`` resumes after
-    the last whole step.  ``durable_every`` > 1 writes only every k-th step
+    step falls below it, else exactly
+    ``iterations`` steps; not getting there in ``max_iterations`` is an error.
+    Step k's vector is written to ``work_dir/ranks/<key>/v=k``, where the key
+    stands for the graph, the damping and the starting vector.  A rerun with the
+    same ``work_dir`` resumes after the last whole step of the same ranking and
+    never past the steps asked for.  ``durable_every`` > 1 writes only every k-th step
     and checkpoints the others.
     """
     spark = edges.sparkSession
@@ -135,8 +143,11 @@ def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS
         return spark.createDataFrame([], "vertex string, rank double")
     e, v = _prepare(edges, vertices, parts)
 
-    ranks_root = f"{work_dir}/ranks"
-    done = storage.latest_version(spark, ranks_root, "")
+    ranks_root = f"{work_dir}/ranks/{_ranking_key(e, v, initial, damping)}"
+    done = storage.latest_version(spark, ranks_root, "", at_most=None if tolerance is not None else iterations)
+    if done is not None and tolerance is not None:
+        # The last step is repeated: it may be the one that converged.
+        done = storage.latest_version(spark, ranks_root, "", at_most=done - 1)
     if done is not None:
         ranks = spark.read.parquet(f"{ranks_root}/{storage.version_name(done)}")
         d = dangling_mass(ranks)
@@ -162,6 +173,9 @@ def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS
             current.unpersist()
             if tolerance is not None and change < tolerance:
                 break
+        else:
+            if tolerance is not None:
+                raise RuntimeError(f"ranks still changed by {tolerance} or more after {max_iterations} steps")
     finally:
         e.unpersist()
     return ranks.select("vertex", "rank")
@@ -201,22 +215,15 @@ def vertex_dictionary(vertices: DataFrame) -> DataFrame:
     return ids.join(vertices.select("vertex", "out_degree"), "vertex")
 
 
-def transition_matrix(edges: DataFrame, dictionary: DataFrame,
-                      dictionary_rows: int | None = None,
-                      max_broadcast_rows: int = MAX_BROADCAST_DICTIONARY_ROWS) -> DataFrame:
+def transition_matrix(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Sparse M[row=dst id, col=src id] = 1/out_degree(src), one entry per edge.
 
-    Both endpoint names are replaced by ids.  The dictionary is broadcast only
-    when its row count (counted here unless given) is within
-    ``max_broadcast_rows``; otherwise both lookups are shuffle joins.
+    Both endpoint names are replaced by ids.  Spark copies the dictionary to every
+    task if its bytes allow; otherwise the lookups are shuffle joins, in which
+    adaptive execution splits the partitions of hubs.
     """
-    if dictionary_rows is None:
-        dictionary_rows = dictionary.count()
-    small = dictionary_rows <= max_broadcast_rows
     src = dictionary.select(F.col("vertex").alias("src"), F.col("id").alias("col"), "out_degree")
     dst = dictionary.select(F.col("vertex").alias("dst"), F.col("id").alias("row"))
-    if small:
-        src, dst = F.broadcast(src), F.broadcast(dst)
     return (edges.join(src, "src").join(dst, "dst")
             .select("row", "col", (F.lit(1.0) / F.col("out_degree")).alias("weight")))
 
@@ -224,11 +231,11 @@ def transition_matrix(edges: DataFrame, dictionary: DataFrame,
 def matvec_by_row(matrix: DataFrame, vector: DataFrame) -> DataFrame:
     """(row, value) = sum over col of weight * vector[col], split by matrix row.
 
-    The vector (id, rank) is copied to every task; the matrix should already be
-    partitioned by row, so the per-row sums need no shuffle.  Callers check the
-    vector's size first (``MAX_BROADCAST_VECTOR_ROWS``).
+    A row's products are summed where its entries lie and the partial sums are
+    then added, so long rows cost no task more than its share.  Spark copies the
+    vector (id, rank) to every task if its bytes allow.
     """
-    vec = F.broadcast(vector.select(F.col("id").alias("col"), F.col("rank").alias("x")))
+    vec = vector.select(F.col("id").alias("col"), F.col("rank").alias("x"))
     return (matrix.join(vec, "col")
             .groupBy("row").agg(F.sum(F.col("weight") * F.col("x")).alias("value")))
 
@@ -244,15 +251,13 @@ def matvec_by_column(matrix: DataFrame, vector: DataFrame) -> DataFrame:
 
 def matrix_pagerank(dictionary: DataFrame, matrix: DataFrame, by: str = "row",
                     iterations: int = ITERATIONS, damping: float = DAMPING,
-                    work_dir: str | None = None,
-                    max_broadcast_rows: int = MAX_BROADCAST_VECTOR_ROWS) -> DataFrame:
+                    work_dir: str | None = None) -> DataFrame:
     """PageRank over integer ids: ``dictionary`` (vertex, id, out_degree) and
     ``matrix`` (row, col, weight).  Returns (id, vertex, rank); names are joined
     back once, after the last product.
 
-    ``by='row'`` copies the vector to every task when N is within
-    ``max_broadcast_rows`` and falls back to the column split beyond it;
-    ``by='column'`` never copies it.  Every step's vector is written under
+    ``by='row'`` keeps the matrix split by row, long rows in parts;
+    ``by='column'`` by column, where the vector's entries join in place.  Every step's vector is written under
     ``work_dir/vectors``.
     """
     if by not in ("row", "column"):
@@ -264,9 +269,9 @@ def matrix_pagerank(dictionary: DataFrame, matrix: DataFrame, by: str = "row",
     n = dictionary.count()
     if n == 0:
         return spark.createDataFrame([], "id long, vertex string, rank double")
-    use_rows = by == "row" and n <= max_broadcast_rows
-    key = "row" if use_rows else "col"
-    m = _keep_partitioned(matrix.select("row", "col", "weight"), parts, key)
+    use_rows = by == "row"
+    keys = ("row", F.pmod("col", F.lit(ROW_PARTS))) if use_rows else ("col",)
+    m = _keep_partitioned(matrix.select("row", "col", "weight"), parts, *keys)
     ids = _keep_partitioned(dictionary.select("id", "out_degree"), parts, "id")
     product: Callable[[DataFrame, DataFrame], DataFrame] = matvec_by_row if use_rows else matvec_by_column
 

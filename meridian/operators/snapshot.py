@@ -23,24 +23,20 @@ def clean_snapshot(raw: DataFrame) -> DataFrame:
     """One row per vertex: vertex, links (distinct, sorted by code point),
     out_degree, stored rank (NULL if none) and has_row.
 
-    Rows and link targets are unioned and grouped by name once; repeated rows
-    collapse in the same aggregation.  NULL link lists count as empty and NULL
-    names inside a list are skipped.
+    Link targets are reduced to distinct names by a hash aggregation first and
+    only then meet the rows, so the many links are never sorted.  Repeated rows
+    collapse.  NULL link lists count as empty and NULL names inside a list are
+    skipped.
     """
-    rows = raw.select("vertex", F.lit(1).alias("has_row"),
-                      F.filter(F.coalesce("links", _empty_links()), lambda x: x.isNotNull()).alias("links"),
-                      "rank")
-    targets = (raw.select(F.explode("links").alias("vertex"))
-               .where(F.col("vertex").isNotNull())
-               .select("vertex", F.lit(0).alias("has_row"), F.lit(None).cast("array<string>").alias("links"),
-                       F.lit(None).cast("double").alias("rank")))
-    grouped = (rows.unionByName(targets).groupBy("vertex")
-               .agg(F.max("has_row").alias("has_row"),
-                    F.max_by("links", "has_row").alias("links"),
-                    F.max_by("rank", "has_row").alias("rank")))
+    rows = (raw.select("vertex", F.lit(1).alias("has_row"),
+                       F.filter(F.coalesce("links", _empty_links()), lambda x: x.isNotNull()).alias("links"), "rank")
+            .groupBy("vertex").agg(F.max("has_row").alias("has_row"), F.max_by("links", "has_row").alias("links"),
+                                   F.max_by("rank", "has_row").alias("rank")))
+    targets = raw.select(F.explode("links").alias("vertex")).where(F.col("vertex").isNotNull()).distinct()
+    grouped = rows.join(targets, "vertex", "full")
     links = F.sort_array(F.array_distinct(F.coalesce("links", _empty_links())))
     return grouped.select("vertex", links.alias("links"), F.size(links).cast("long").alias("out_degree"),
-                          "rank", (F.col("has_row") == 1).alias("has_row"))
+                          "rank", F.col("has_row").isNotNull().alias("has_row"))
 
 
 def snapshot_flaws(raw: DataFrame, clean: DataFrame) -> DataFrame:

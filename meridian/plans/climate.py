@@ -153,28 +153,26 @@ def merge_station_partials_job(raw: DataFrame, state_dir: str, years_per_batch:
     only when both committed, so a restart resumes from the last whole version
     and never merges a file twice.
 
-    The feed is scanned once and reduced map-side to per-(file, station)
-    partials before anything is shuffled or joined; the partials of the files
-    not yet merged are then staged per (batch, station), so each merge step
-    reads a table the size of the station list, not the feed.
+    Rows of files that the ledger lists are left out first.  The rest is reduced
+    map-side to per-(file, station) partials, which are staged per (batch,
+    station), so each merge step reads a table the size of the station list, not
+    the feed.
     """
     spark = raw.sparkSession
     version = _latest_merge_version(spark, state_dir)
     if version is None:
-        merged_files = spark.createDataFrame([], _FILES_SCHEMA)
         stored = None
         version = 0
     else:
         ledger = [f"{state_dir}/ledger/{storage.version_name(v)}" for v in range(1, version + 1)]
         merged_files = spark.read.schema(_FILES_SCHEMA).parquet(*ledger)
+        raw = raw.join(merged_files.select("ingest_file"), "ingest_file", "left_anti")
         stored = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{state_dir}/{storage.version_name(version)}/partials")
 
     staged_path = f"{state_dir}/staged-after-{storage.version_name(version)}"
     _file_station_partials(raw).write.mode("overwrite").parquet(f"{staged_path}/file-partials")
     file_partials = spark.read.parquet(f"{staged_path}/file-partials")
-    pending = _file_batches(file_partials, years_per_batch).join(
-        merged_files.select("ingest_file"), "ingest_file", "left_anti")
-    pending.write.mode("overwrite").parquet(f"{staged_path}/files")
+    _file_batches(file_partials, years_per_batch).write.mode("overwrite").parquet(f"{staged_path}/files")
     staged_files = spark.read.schema(_FILES_SCHEMA).parquet(f"{staged_path}/files")
     (file_partials.where((F.col("tmin_count") + F.col("tmax_count")) > 0)
      .join(staged_files, "ingest_file")

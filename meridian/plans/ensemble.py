@@ -217,8 +217,7 @@ def predict_job(unlabeled: DataFrame, model_dir: str, out_dir: str) -> DataFrame
 
     Writes the quarantine, the (patch_id, positives, prediction) table and one
     text file with one 0/1 per line in patch_id order.  The text file is a
-    single ordered file by definition; the range sort gives one task per range
-    and the final file is assembled from one ordered partition.
+    single ordered file by definition, so its short lines are sorted in one task.
     """
     spark = unlabeled.sparkSession
     models = load_ensemble(spark, model_dir)
@@ -226,7 +225,7 @@ def predict_job(unlabeled: DataFrame, model_dir: str, out_dir: str) -> DataFrame
     scored = E.majority_vote(E.score(models, usable)).select("patch_id", "positives", "prediction")
     scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     predictions = spark.read.parquet(f"{out_dir}/predictions")
-    (predictions.orderBy("patch_id").coalesce(1)
+    (predictions.repartition(1).sortWithinPartitions("patch_id")
      .select(F.col("prediction").cast("string").alias("value"))
      .write.mode("overwrite").text(f"{out_dir}/labels"))
     return predictions

@@ -118,11 +118,7 @@ def snapshot_matrix_tables_query(spark: SparkSession, tables_dir: str) -> DataFr
 def _matvec(spark: SparkSession, tables_dir: str, by: str) -> DataFrame:
     dictionary, matrix = snapshot_matrix_job(read_snapshot(spark, tables_dir),
                                              scratch_dir(spark, f"snapshot-matvec-{by}"))
-    n = dictionary.count()
-    if by == "row" and n <= R.MAX_BROADCAST_VECTOR_ROWS:
-        product = R.matvec_by_row(matrix, dictionary)
-    else:
-        product = R.matvec_by_column(matrix, dictionary)
+    product = (R.matvec_by_row if by == "row" else R.matvec_by_column)(matrix, dictionary)
     return (product.join(dictionary.select(F.col("id").alias("row"), "vertex"), "row")
             .select(F.col("row").alias("id"), "vertex", "value"))
 

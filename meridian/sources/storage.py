@@ -64,13 +64,16 @@ def version_name(n: int) -> str:
     return f"v={n:08d}"
 
 
-def latest_version(spark: SparkSession, root: str, *tables: str) -> int | None:
-    """Highest committed version number under ``root`` whose tables all committed."""
+def latest_version(spark: SparkSession, root: str, *tables: str, at_most: int | None = None) -> int | None:
+    """Highest committed version number under ``root`` (up to ``at_most``) whose
+    tables all committed."""
     best = None
     for name in list_children(spark, root):
         if not name.startswith("v="):
             continue
         n = int(name[2:])
+        if at_most is not None and n > at_most:
+            continue
         if committed(spark, *[f"{root}/{name}/{t}" for t in tables]) and (best is None or n > best):
             best = n
     return best

@@ -102,3 +102,10 @@ def test_bz2_dump_round_trip(spark, tmp_dir):
     parsed = L.extract_hrefs(page_io.read_page_dump(dump))
     assert {(r.src, r.dst) for r in L.page_links(parsed).collect()} == edges
     assert {r.vertex for r in L.kept_page_names(parsed).collect()} == set(pages)
+
+
+def test_href_text_stays_raw_unless_every_percent_sign_has_two_digits(spark):
+    from meridian.functions.parsing import url_decode_or_raw
+    cases = {"100%+cotton": "100%+cotton", "a%2Cb+c": "a,b c", "%-1x": "%-1x", "50%": "50%", "%C3%A9": "é"}
+    df = spark.createDataFrame([(x,) for x in cases], "t string")
+    assert {r.t: r.d for r in df.select("t", url_decode_or_raw("t").alias("d")).collect()} == cases

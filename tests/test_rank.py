@@ -42,12 +42,24 @@ def test_resume_continues_from_last_step(graph, tmp_dir):
         assert resumed[v] == pytest.approx(AFTER_10[v], abs=1e-9)
 
 
-@pytest.mark.parametrize("by,limit", [("row", R.MAX_BROADCAST_VECTOR_ROWS), ("row", 0), ("column", 0)])
-def test_matrix_forms_equal_edge_list(graph, tmp_dir, by, limit):
+def test_reused_folder_gives_the_ranks_asked_for(graph, tmp_dir):
+    def ranks(folder, **options):
+        return {r.vertex: r.rank for r in R.pagerank(graph.edges, graph.vertices, work_dir=f"{tmp_dir}/{folder}", **options).collect()}
+    ranks("used", iterations=4)
+    for k, options in enumerate([{"iterations": 2}, {"iterations": 2, "damping": 0.5}]):
+        assert ranks("used", **options) == pytest.approx(ranks(f"fresh{k}", **options), abs=1e-12)
+    with pytest.raises(RuntimeError):
+        ranks("short", tolerance=1e-12, max_iterations=2)
+
+
+@pytest.mark.parametrize("by", ["row", "column"])
+@pytest.mark.parametrize("copied", [True, False])
+def test_matrix_forms_equal_edge_list(spark, graph, tmp_dir, by, copied):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m" if copied else "-1")
     dictionary = R.vertex_dictionary(graph.vertices)
     matrix = R.transition_matrix(graph.edges, dictionary)
-    got = {r.vertex: r.rank for r in R.matrix_pagerank(dictionary, matrix, by=by, work_dir=f"{tmp_dir}/m",
-                                                       max_broadcast_rows=limit).collect()}
+    got = {r.vertex: r.rank for r in R.matrix_pagerank(dictionary, matrix, by=by, work_dir=f"{tmp_dir}/m").collect()}
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for v in AFTER_10:
         assert got[v] == pytest.approx(AFTER_10[v], abs=1e-9)
 
