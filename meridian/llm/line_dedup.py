@@ -16,6 +16,7 @@ other are left out beforehand.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,20 @@ def _first_mark(line: np.ndarray, doc: np.ndarray, number: np.ndarray) -> np.nda
     return (mix(line + doc.astype(np.uint64) * _BASE + number.astype(np.uint64)) % np.uint64(MARK_BITS)).astype(np.int64)
 
 
+def _mark_table(marks: DataFrame) -> np.ndarray:
+    """A table of ``MARK_BITS`` bits in which the values of ``mark`` are set."""
+    found = marks.select((F.col("mark") + 1).alias("mark")).groupBy(F.expr("bitmap_bucket_number(mark)").alias("bucket")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(mark))").alias("bits")).collect()
+    table = np.zeros(MARK_BITS // 8 + 4096, np.uint8)
+    for bucket, bits in found:
+        table[(bucket - 1) * 4096:(bucket - 1) * 4096 + len(bits)] = np.frombuffer(bits, np.uint8)
+    return table
+
+
+def _is_set(table: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    return (table[mark >> 3] >> (mark & 7) & 1).astype(bool)
+
+
 def _long(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int64))
 
@@ -132,13 +147,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     # Distinct lines that share their beginning or end with another one.
     parts = first.select("mark", F.explode(F.array_distinct("parts")).alias("part"))
     shared = parts.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("part"))).filter("n > 1")
-    marked = {r.bucket: bytes(r.bits) for r in shared.select((F.col("mark") + 1).alias("mark")).groupBy(
-        F.expr("bitmap_bucket_number(mark)").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(mark))").alias("bits")).collect()}  # MARK_BITS in all
-    table = np.zeros(MARK_BITS // 8 + 8192, np.uint8)
-    for bucket, bits in marked.items():
-        table[(bucket - 1) * 4096:(bucket - 1) * 4096 + len(bits)] = np.frombuffer(bits, np.uint8)
-    sent = spark.sparkContext.broadcast(table)
+    sent = spark.sparkContext.broadcast(_mark_table(shared))
 
     def expand(batches):
         marks = sent.value
@@ -146,7 +155,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
             found = _Lines(block.column(2))
             whole, doc = found.whole(), block.column(0).to_numpy()[found.owner]
             mark = _first_mark(whole, doc, found.number)
-            chosen = np.flatnonzero((found.length >= MIN_WORDS) & (marks[mark >> 3] >> (mark & 7) & 1 == 1))
+            chosen = np.flatnonzero((found.length >= MIN_WORDS) & _is_set(marks, mark))
             line, gap, rest = found.deletions(chosen)
             line, gap, rest = np.r_[line, chosen], np.r_[gap, np.full(len(chosen), -1)], np.r_[rest, whole[chosen]]
             for a in range(0, len(line), 500_000):
@@ -181,9 +190,21 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                               "_text_key": F.xxhash64(F.col(text))})
     removed = similar_lines(keyed.select(F.col("_doc").alias("doc"), F.col("_text_key").alias("text_key"),
                                          F.col(text).alias("text")))
-    by_document = removed.distinct().groupBy(F.col("doc").alias("_gone_doc"), F.col("text_key").alias("_gone_key")).agg(
-        F.collect_list(F.col("number").cast("int")).alias("_gone"))
-    joined = keyed.join(by_document, (F.col("_doc") == F.col("_gone_doc")) & (F.col("_text_key") == F.col("_gone_key")), "left")
+    mark = F.pmod(F.xxhash64("_doc", "_text_key"), F.lit(MARK_BITS))
+    by_document = stored(removed.distinct().groupBy(F.col("doc").alias("_gone_doc"), F.col("text_key").alias("_gone_key")).agg(
+        F.collect_list(F.col("number").cast("int")).alias("_gone")),
+        f"{scratch_dir(docs.sparkSession, 'line-dedup')}/gone")
+    # Only documents that may lose lines take part in the join; the others stay where they are.
+    sent = docs.sparkSession.sparkContext.broadcast(
+        _mark_table(by_document.toDF("_doc", "_text_key", "_gone").select(mark.alias("mark"))))
+
+    @F.pandas_udf("boolean")
+    def touched(marks: pd.Series) -> pd.Series:
+        return pd.Series(_is_set(sent.value, marks.to_numpy()))
+    may_lose = F.coalesce(F.col("_text_key").isNotNull() & touched(mark), F.lit(False))
+    joined = keyed.filter(may_lose).join(
+        by_document, (F.col("_doc") == F.col("_gone_doc")) & (F.col("_text_key") == F.col("_gone_key")), "left").unionByName(
+        keyed.filter(~may_lose), allowMissingColumns=True)
     left = F.transform(F.array(F.split(F.col(text), "\n")), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda k: F.get(lines, k)))[0]
     long_line = F.exists("_left", lambda x: x.rlike(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){4}[^\x20\x09-\x0D]"))
