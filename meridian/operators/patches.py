@@ -2,7 +2,7 @@
 
 Every orientation is a permutation inside each plane, written as one
 ``transform`` over the pixel array whose source index is integer arithmetic on
-the output index — a JVM-side expression in whole-stage code generation, no
+the output index — a JVM-side expression, no
 Python and no shuffle.  ``VIEWS`` gives, for each orientation, which input
 pixel lands at out[z, r, c], with m = n - 1.
 """
