@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: A word: a run of anything but ASCII white space.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 #: Texts handled together inside a task hold about this many bytes.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

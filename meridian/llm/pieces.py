@@ -35,7 +35,7 @@ CHUNK = 50_000
 #: Characters on either side of a chunk that a piece over its boundary may hold.
 MARGIN = 64
 #: Distinct words whose pieces a worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 _NEVER = float("inf")
 
 

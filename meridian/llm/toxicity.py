@@ -11,7 +11,6 @@ the classifier cannot fit the noise of the toxic examples.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -106,24 +105,46 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     chosen = toxic.withColumn("positive", F.lit(True)).unionByName(others.withColumn("positive", F.lit(False)))
     # At most MAX_POSITIVE + MAX_UNLABELLED identifiers are sent to the tasks.
     sample = usable.join(F.broadcast(chosen), "doc_id").select("positive", "text").mapInArrow(
-        _feature_sets, "positive boolean, features array<long>").toArrow()
-    positive = np.asarray(sample["positive"].to_pylist(), dtype=bool)
-    if not positive.any() or not 0 < prior < 1:
-        return np.zeros(1, np.uint64), np.array([0.0, -np.inf])
-    lists = sample["features"].combine_chunks()
-    hashes = lists.values.to_numpy().view(np.uint64)
-    rows = np.repeat(np.arange(len(positive)), np.diff(lists.offsets.to_numpy()))
-    known, column = np.unique(hashes, return_inverse=True)
-    p, u = positive.sum(), max((~positive).sum(), 1)
-    toxic_share = np.bincount(column[positive[rows]], minlength=len(known)) / p
-    other_share = np.bincount(column[~positive[rows]], minlength=len(known)) / u
-    share = (toxic_share * p + other_share * u) / (p + u)
-    errors = (toxic_share - other_share) / np.sqrt(share * (1 - share) * (1 / p + 1 / u) + 1e-12)
-    used = (toxic_share > MIN_LIFT * other_share) & (errors > MIN_ERRORS)
-    if not used.any():
-        return np.zeros(1, np.uint64), np.array([0.0, np.log(prior / (1 - prior))])
-    column = np.where(used, np.cumsum(used) - 1, -1)[column]
-    return known[used], fit_weights(positive, rows[column >= 0], column[column >= 0], int(used.sum()), prior)
+        _feature_sets, "positive boolean, features array<long>").persist()
+    try:
+        p, u = sample.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
+        if not p or not 0 < prior < 1:
+            return np.zeros(1, np.uint64), np.array([0.0, -np.inf])
+        known = telling_features(sample, p, max(u, 1))
+        if not len(known):
+            return np.zeros(1, np.uint64), np.array([0.0, np.log(prior / (1 - prior))])
+
+        def columns_of(batches):
+            for batch in batches:
+                lists = batch.column(1)
+                hashes = lists.flatten().to_numpy().view(np.uint64)
+                row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(lists).to_numpy())
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                found = known[at] == hashes
+                ends = np.cumsum(np.bincount(row[found], minlength=batch.num_rows))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
+                    pa.array(np.r_[0, ends], pa.int32()), pa.array(at[found], pa.int32()))], ["positive", "columns"])
+        held = sample.mapInArrow(columns_of, "positive boolean, columns array<int>").toArrow()
+    finally:
+        sample.unpersist()
+    positive = held["positive"].to_numpy()
+    rows = np.repeat(np.arange(len(positive)), pc.list_value_length(held["columns"]).to_numpy())
+    columns = pc.list_flatten(held["columns"]).to_numpy()
+    return known, fit_weights(positive, rows, columns, len(known), prior)
+
+
+def telling_features(sample: DataFrame, positive: int, others: int) -> np.ndarray:
+    """Sorted hashes of the features that toxic documents hold clearly more often.
+
+    ``positive`` and ``others`` are the numbers of documents of either kind.
+    """
+    p, u = F.col("p") / positive, F.col("u") / others
+    share = (F.col("p") + F.col("u")) / (positive + others)
+    error = F.sqrt(share * (1 - share) * (1 / positive + 1 / others) + 1e-12)
+    counts = sample.select("positive", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("u"))
+    used = counts.filter((p > MIN_LIFT * u) & (p - u > MIN_ERRORS * error)).select("feature").toArrow()
+    return np.sort(used["feature"].to_numpy().view(np.uint64))
 
 
 def _scores(texts: pa.Array, known: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -154,7 +175,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     """``docs`` without the rows whose text scores ``threshold`` or more."""
     known, weights = train_toxicity(docs, labels)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(_scores(pa.array(texts, pa.string(), from_pandas=True), known, weights))
-    return docs.filter(score(F.col("text")) < threshold)
+    def keep(batches):
+        for part in blocks(batches):
+            yield part.filter(pa.array(_scores(part.column("text"), known, weights) < threshold))
+    return docs.mapInArrow(keep, docs.schema)
