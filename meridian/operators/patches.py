@@ -1,18 +1,23 @@
 """Image patches: flat pixel arrays of shape (planes, n, n), index z*n*n + r*n + c.
 
-Every orientation is a permutation inside each plane, written as one
-``transform`` over the pixel array whose source index is integer arithmetic on
-the output index — a JVM-side expression, no
-Python and no shuffle.  ``VIEWS`` gives, for each orientation, which input
+Every orientation is a permutation inside each plane.  It is applied to whole
+Arrow batches with one gather, which moves NULL and NaN pixels like any other and
+needs no shuffle; array expressions are interpreted pixel by pixel and take
+several times as long.  ``VIEWS`` gives, for each orientation, which input
 pixel lands at out[z, r, c], with m = n - 1.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 PATCH_SHAPE = (7, 21, 21)
+# Patches gathered together inside a task.
+BATCH_PATCHES = 500
 
 # Each view as (source row, source column) in terms of r, c and m = n - 1.
 VIEWS = {
@@ -46,40 +51,28 @@ def _check_square(shape: tuple[int, int, int]) -> None:
         raise ValueError(f"orientations that swap axes need square planes, got {shape}")
 
 
-def view_expr(view: str, pixels: str | Column = "pixels",
-              shape: tuple[int, int, int] = PATCH_SHAPE) -> Column:
-    """The pixel array seen through ``view``, plane by plane."""
+def source_pixels(view: str, shape: tuple[int, int, int] = PATCH_SHAPE) -> np.ndarray:
+    """For each output pixel, the flat index of the input pixel that ``view`` puts there."""
     _check_square(shape)
     if view not in VIEWS:
         raise ValueError(f"unknown view {view!r}; known: {sorted(VIEWS)}")
-    if view == "identity":
-        return F.col(pixels) if isinstance(pixels, str) else pixels
-    _, n, _ = shape
-    src_r, src_c = VIEWS[view]
-    px = F.col(pixels) if isinstance(pixels, str) else pixels
-
-    def source_index(i: Column) -> Column:
-        z = F.floor(i / (n * n)).cast("int")
-        rem = i - z * (n * n)
-        r = F.floor(rem / n).cast("int")
-        c = rem - r * n
-        env = {"r": r, "c": c, "m": F.lit(n - 1)}
-        return z * (n * n) + _affine(src_r, env) * n + _affine(src_c, env)
-
-    # Bind the input array to a lambda variable once, then gather from it.  If
-    # the input is itself an expression (an earlier view), the optimizer would
-    # otherwise inline it into the per-element lambda and rebuild it for every
-    # pixel.
-    return F.get(F.transform(F.array(px),
-                             lambda arr: F.transform(arr, lambda _x, i: F.get(arr, source_index(i)))), 0)
-
-
-def _affine(text: str, env: dict[str, Column]) -> Column:
-    """Evaluate 'x' or 'm - x' over column expressions."""
-    parts = [p.strip() for p in text.split("-")]
-    if len(parts) == 1:
-        return env[parts[0]]
-    return env[parts[0]] - env[parts[1]]
+    z, r, c = np.indices(shape)
+    place = {"r": r, "c": c, "m - r": shape[1] - 1 - r, "m - c": shape[1] - 1 - c}
+    row, column = VIEWS[view]
+    return np.ravel_multi_index((z, place[row], place[column]), shape).ravel()
+
+
+def _gather(pixels: pa.ListArray, order: np.ndarray) -> pa.ListArray:
+    """Every list of ``pixels``, all as long as ``order``, in that order."""
+    starts = np.arange(len(pixels) + 1) * len(order)
+    moved = pixels.flatten().take(pa.array((starts[:-1, None] + order).ravel()))
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), moved)
+
+
+def _parts(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_PATCHES):
+            yield batch.slice(start, BATCH_PATCHES)
 
 
 def has_shape(shape: tuple[int, int, int] = PATCH_SHAPE) -> Column:
@@ -89,9 +82,13 @@ def has_shape(shape: tuple[int, int, int] = PATCH_SHAPE) -> Column:
 def orient(patches: DataFrame, view: str, shape: tuple[int, int, int] = PATCH_SHAPE) -> DataFrame:
     """Rows with the full pixel count, pixels replaced by their ``view``; other
     columns copied.  NULL and NaN pixels move like any other."""
-    cols = [view_expr(view, "pixels", shape).alias("pixels") if c == "pixels" else F.col(c)
-            for c in patches.columns]
-    return patches.where(has_shape(shape)).select(*cols)
+    order, at = source_pixels(view, shape), patches.columns.index("pixels")
+
+    def turn(batches):
+        for part in _parts(batches):
+            yield part.set_column(at, "pixels", _gather(part.column(at), order))
+    full = patches.where(has_shape(shape))
+    return full if view == "identity" else full.mapInArrow(turn, full.schema)
 
 
 def split_planes(patches: DataFrame, shape: tuple[int, int, int] = PATCH_SHAPE) -> DataFrame:
@@ -107,13 +104,18 @@ def split_planes(patches: DataFrame, shape: tuple[int, int, int] = PATCH_SHAPE)
 
 def augment(patches: DataFrame, views: tuple[str, ...] = DIHEDRAL_VIEWS,
             shape: tuple[int, int, int] = PATCH_SHAPE, key: str = "view") -> DataFrame:
-    """One row per (patch, view): every view computed in one projection and
-    exploded, so the input is scanned once.  ``key='model'`` numbers the
-    views 1..8 instead of naming them."""
-    label = [F.col("label")] if "label" in patches.columns else []
-    entries = [F.struct((F.lit(i + 1) if key == "model" else F.lit(v)).alias(key),
-                        view_expr(v, "pixels", shape).alias("pixels"))
-               for i, v in enumerate(views)]
-    return (patches.where(has_shape(shape))
-            .select("patch_id", *label, F.explode(F.array(*entries)).alias("_v"))
-            .select("patch_id", F.col(f"_v.{key}").alias(key), F.col("_v.pixels").alias("pixels"), *label))
+    """One row per (patch, view), all made in one pass over the patches.
+    ``key='model'`` numbers the views from 1 instead of naming them."""
+    orders = [source_pixels(view, shape) for view in views]
+    tags = [pa.scalar(k, pa.int32()) if key == "model" else pa.scalar(view) for k, view in enumerate(views, start=1)]
+    full = patches.where(has_shape(shape)).select("patch_id", "pixels", *[c for c in patches.columns if c == "label"])
+    patch_id, pixels, *label = full.schema.fields
+    schema = StructType([patch_id, StructField(key, IntegerType() if key == "model" else StringType()), pixels, *label])
+
+    def turn(batches):
+        for part in _parts(batches):
+            for tag, order in zip(tags, orders):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.repeat(tag, part.num_rows), _gather(part.column(1), order), *part.columns[2:]],
+                    names=schema.names)
+    return full.mapInArrow(turn, schema)

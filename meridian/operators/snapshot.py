@@ -8,13 +8,12 @@ vector r0 (stored rank, or 1/N where it is missing) and the text layout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators.rank import dense_ids
 
 
-
 def _empty_links() -> Column:
     return F.array().cast("array<string>")
 
@@ -138,3 +137,11 @@ def parse_snapshot_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     return lines.select(unescape_name(name).alias("vertex"), links.alias("links"),
                         F.when(rank_text == "", F.lit(None).cast("double"))
                         .otherwise(rank_text.cast("double")).alias("rank"))
+
+
+def read_snapshot_text(spark: SparkSession, path: str) -> DataFrame:
+    """(vertex, links, rank) from text files of ``name⇥links:rank`` lines.
+
+    Only a line feed ends a line: names may hold carriage returns.
+    """
+    return parse_snapshot_lines(spark.read.option("lineSep", "\n").text(path))

@@ -9,6 +9,7 @@ Prediction loads the saved forests and trains nothing.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 
@@ -181,11 +182,11 @@ def load_ensemble(spark: SparkSession, model_dir: str) -> list[RandomForestClass
     return [RandomForestClassificationModel.load(e["path"]) for e in entries]
 
 
-def ensemble_dir(spark: SparkSession, tables_dir: str, views: tuple[str, ...]) -> str:
-    """Model folder for an input table and view list, keyed by the input's contents."""
+def ensemble_dir(spark: SparkSession, tables_dir: str, views: tuple[str, ...] = P.DIHEDRAL_VIEWS) -> str:
+    """Model folder for an input table, views and forest settings, keyed by their contents."""
     key = storage.fingerprint(spark, table_path(tables_dir, "labeled_patches"))
-    tag = "dihedral" if views == P.DIHEDRAL_VIEWS else "reference" if views == P.REFERENCE_VIEWS else "custom"
-    return f"{store_root(spark)}/ensembles/{key}-{tag}-{SEED}"
+    settings = hashlib.sha256(json.dumps([views, SEED, E.FOREST_PARAMS], sort_keys=True).encode()).hexdigest()[:16]
+    return f"{store_root(spark)}/ensembles/{key}-{settings}"
 
 
 def trained_ensemble(spark: SparkSession, tables_dir: str,
@@ -207,8 +208,9 @@ def train_patch_ensemble_reference_views_query(spark: SparkSession, tables_dir:
 
 
 def score_validation_patches_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model_dir, _ = trained_ensemble(spark, tables_dir)
-    scored = E.majority_vote(E.score(load_ensemble(spark, model_dir), validation_rows(read_labeled(spark, tables_dir))))
+    """Votes of the saved forests on the validation rows; fails if none are saved."""
+    models = load_ensemble(spark, ensemble_dir(spark, tables_dir))
+    scored = E.majority_vote(E.score(models, validation_rows(read_labeled(spark, tables_dir))))
     return scored.select("patch_id", "label", "votes", "positives", "prediction")
 
 
@@ -232,8 +234,8 @@ def predict_job(unlabeled: DataFrame, model_dir: str, out_dir: str) -> DataFrame
 
 
 def predict_patch_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model_dir, _ = trained_ensemble(spark, tables_dir)
-    return predict_job(read_unlabeled(spark, tables_dir), model_dir, scratch_dir(spark, "predict"))
+    """Labels of the test patches by the saved forests; fails if none are saved."""
+    return predict_job(read_unlabeled(spark, tables_dir), ensemble_dir(spark, tables_dir), scratch_dir(spark, "predict"))
 
 
 # ---------------------------------------------------------------- reference SQL

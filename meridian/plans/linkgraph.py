@@ -3,8 +3,8 @@
 Stages: read dump lines → page records (+ quarantine) → hrefs → links →
 graph → PageRank (edge list or matrix form) → top 100.  Parsing is the costly
 stage, so its outputs (parsed records, distinct links, vertex table) are
-stored once per input and policy under the shared checkpoint folder and
-reused by every later stage; ranking never re-parses the dump.
+stored once per input under the shared checkpoint folder (links and vertices
+once per policy) and reused by every later stage; ranking never re-parses the dump.
 """
 
 from __future__ import annotations
@@ -34,33 +34,29 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_lines")
 
 
-def parse_and_store(lines: DataFrame, store_dir: str, policy: str = "drop") -> StoredGraph:
-    """Parse the dump once and store parsed records, links and vertices.
+def parse_and_store(lines: DataFrame, parsed_dir: str, store_dir: str, policy: str = "drop") -> StoredGraph:
+    """Store the parsed records, then the links and vertices of a policy.
 
-    A store whose tables all committed is reused as it is.
+    Parsing does not depend on the policy, so all policies share ``parsed_dir``.
+    Tables that committed are reused; a stopped run goes on at the first missing one.
     """
     spark = lines.sparkSession
-    tables = ("parsed", "links", "vertices")
-    if not storage.committed(spark, *[f"{store_dir}/{t}" for t in tables]):
-        records = page_io.read_page_dump(lines)
-        L.extract_hrefs(records).write.mode("overwrite").parquet(f"{store_dir}/parsed")
-        parsed = spark.read.parquet(f"{store_dir}/parsed")
-        L.page_links(parsed, policy).write.mode("overwrite").parquet(f"{store_dir}/links")
-        links = spark.read.parquet(f"{store_dir}/links")
-        graph = L.build_graph(links, L.kept_page_names(parsed, policy))
-        graph.vertices.write.mode("overwrite").parquet(f"{store_dir}/vertices")
-    parsed = spark.read.parquet(f"{store_dir}/parsed")
-    links = spark.read.parquet(f"{store_dir}/links")
-    vertices = spark.read.parquet(f"{store_dir}/vertices")
-    n = vertices.count()
-    return StoredGraph(parsed, L.LinkGraph(links, vertices), n, store_dir)
+
+    def table(path: str, make) -> DataFrame:
+        if not storage.committed(spark, path):
+            make().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    parsed = table(parsed_dir, lambda: L.extract_hrefs(page_io.read_page_dump(lines)))
+    links = table(f"{store_dir}/links", lambda: L.page_links(parsed, policy))
+    vertices = table(f"{store_dir}/vertices", lambda: L.build_graph(links, L.kept_page_names(parsed, policy)).vertices)
+    return StoredGraph(parsed, L.LinkGraph(links, vertices), vertices.count(), store_dir)
 
 
 def stored_graph(spark: SparkSession, tables_dir: str, policy: str = "drop") -> StoredGraph:
     """The parsed graph of a dump table, stored under a key of the input's contents."""
-    key = storage.fingerprint(spark, table_path(tables_dir, "page_lines"))
-    store = f"{store_root(spark)}/link-graph/{key}-{policy}"
-    return parse_and_store(read_lines(spark, tables_dir), store, policy)
+    store = f"{store_root(spark)}/link-graph/{storage.fingerprint(spark, table_path(tables_dir, 'page_lines'))}"
+    return parse_and_store(read_lines(spark, tables_dir), f"{store}-parsed", f"{store}-{policy}", policy)
 
 
 # ---------------------------------------------------------------- reading and parsing

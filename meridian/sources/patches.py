@@ -7,7 +7,7 @@ a quarantine with the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.operators.patches import PATCH_SHAPE, pixel_count
@@ -60,3 +60,25 @@ def load_unlabeled(patches: DataFrame, out_path: str, quarantine_path: str,
     usable_unlabeled(patches, shape).write.mode("overwrite").parquet(out_path)
     patch_rejects(None, patches, shape).write.mode("overwrite").parquet(quarantine_path)
     return patches.sparkSession.read.parquet(out_path)
+
+
+def read_patch_text(spark: SparkSession, path: str, shape: tuple[int, int, int] = PATCH_SHAPE) -> DataFrame:
+    """(patch_id, pixels, label) from text files with one patch a line: its pixels
+    and then its label, separated by commas.
+
+    ``patch_id`` numbers the lines from 0 in the order of file names and lines.
+    What is not a number becomes NULL, as the label '?' of a test patch does.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"))
+    # Lines of one split have consecutive numbers; shift them by the lines of all splits before.
+    splits = lines.groupBy("file", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("file", "start", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    values = F.transform(F.split("value", ","), lambda x: F.trim(x).try_cast("double"))
+    label = F.get("values", F.lit(pixel_count(shape)))
+    return (lines.join(shifts, ["file", "start"])
+            .select((F.col("at") + F.col("shift")).alias("patch_id"), values.alias("values"))
+            .select("patch_id", F.slice("values", 1, pixel_count(shape)).alias("pixels"),
+                    F.when(label == F.floor(label), label.cast("int")).alias("label")))

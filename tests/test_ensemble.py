@@ -84,3 +84,20 @@ def test_stream_prediction_equals_batch(spark, labeled, tmp_dir):
     streamed = patch_stream.stream_predictions(spark, f"{src}/*", jobs.load_ensemble(spark, model_dir),
                                                f"{tmp_dir}/stream", max_files_per_trigger=1).collect()
     assert sorted(tuple(r) for r in streamed) == sorted(tuple(r) for r in batch)
+
+
+def test_prediction_trains_nothing_and_writes_labels_in_order(spark, labeled, tmp_dir, monkeypatch):
+    model_dir = f"{tmp_dir}/models"
+    jobs.train_ensemble_job(labeled, model_dir, P.DIHEDRAL_VIEWS[:2], **SMALL_FOREST)
+
+    def fail(*args, **kwargs):
+        raise AssertionError("prediction must not train")
+    monkeypatch.setattr(E, "train_forest", fail)
+    found = jobs.predict_job(labeled.select("patch_id", "pixels").repartition(5), model_dir, f"{tmp_dir}/out").collect()
+    written = [r.value for r in spark.read.text(f"{tmp_dir}/out/labels").collect()]
+    assert written == [str(r.prediction) for r in sorted(found)]
+
+
+def test_prediction_fails_without_saved_forests(spark, tmp_dir):
+    with pytest.raises(FileNotFoundError):
+        jobs.load_ensemble(spark, f"{tmp_dir}/none")

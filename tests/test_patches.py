@@ -132,3 +132,26 @@ CASES = [
 def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name, sql):
     d = f"{data_root}/odd"
     assert_same_rows(getattr(jobs, f"{name}_query")(spark, d).collect(), duck_for(d).sql(sql).fetchall())
+
+
+def test_views_move_null_and_nan_pixels(spark):
+    df = spark.createDataFrame([(1, [None, 2.0, float("nan"), 4.0]), (2, None), (3, [1.0])], "patch_id long, pixels array<double>")
+    (row,) = P.orient(df, "flip_lr", (1, 2, 2)).collect()
+    assert row.pixels[:2] == [2.0, None] and row.pixels[2] == 4.0 and np.isnan(row.pixels[3])
+
+
+def test_patch_text_is_read_in_file_order_over_many_splits(spark, tmp_dir):
+    # Made-up patches of four pixels in two files, each read in several splits.
+    lines = [f"{k},{k + 0.5},2,3,{k % 2 if k % 5 else '?'}" for k in range(400)]
+    for name, part in (("a", lines[:150]), ("b", lines[150:])):
+        with open(f"{tmp_dir}/{name}.csv", "w") as file:
+            file.write("\n".join(part) + "\n")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        read = patch_io.read_patch_text(spark, tmp_dir, (1, 2, 2))
+        rows = sorted(read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert [tuple(r) for r in rows] == [
+        (k, [k, k + 0.5, 2.0, 3.0], k % 2 if k % 5 else None) for k in range(400)]

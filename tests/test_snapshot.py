@@ -74,3 +74,10 @@ def test_text_round_trip_on_odd_snapshot(spark, data_root, tmp_dir):
     want = sorted((r.vertex, tuple(r.links), r.rank) for r in S.clean_snapshot(raw).collect())
     got = sorted((r.vertex, tuple(r.links), r.rank) for r in back.collect())
     assert got == want
+
+
+def test_saved_text_is_read_by_path_with_carriage_returns(spark, tmp_dir):
+    raw = spark.createDataFrame([("a\rb", ["c", "a\rb"], 0.5), ("c", [], None)], "vertex string, links array<string>, rank double")
+    jobs.export_snapshot_text_job(raw, tmp_dir)
+    back = S.read_snapshot_text(spark, f"{tmp_dir}/text")
+    assert sorted(tuple(r) for r in back.collect()) == [("a\rb", ["a\rb", "c"], 0.5), ("c", [], None)]
