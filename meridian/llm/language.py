@@ -160,7 +160,8 @@ def train_language(docs: DataFrame, seed: int = 0) -> ByteNetwork | None:
     labelled = docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).filter(
         ~held_out(F.col("doc_id"))).filter("lang IS NOT NULL AND length(text) > 0")
     share = labelled.groupBy("lang").agg((F.lit(FIT_DOCUMENTS) / F.count(F.lit(1))).alias("_share"))
-    drawn = labelled.join(share, "lang").filter(
+    # One row a language, no more than the network has outputs: texts need no shuffle.
+    drawn = labelled.join(F.broadcast(share), "lang").filter(
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("_share") * 1_000_000)
 
     def windows(batches):
