@@ -1,5 +1,6 @@
 """Physical-plan shape: one exchange for station means, pruned scans, no
-Python evaluation outside the anchor scan, and no edge shuffle per PageRank step."""
+Python evaluation outside the anchor scan and the patch views, and no edge shuffle
+per PageRank step."""
 
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def test_no_python_outside_anchor_scan(spark, data_root):
     edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
     ranks = spark.createDataFrame([("a", 1, 0.5), ("b", 1, 0.5)], "vertex string, out_degree long, rank double")
     frames = [climate.station_year_means(raw), climate.station_yearly_series(raw),
-              patches.augment(patch_jobs.training_rows(labeled)), ensemble.rule_votes(labeled),
+              ensemble.rule_votes(labeled),
               R.pagerank_step(edges, ranks, 2, 0.0)]
     for df in frames:
         plan = _plan(df)
@@ -41,6 +42,12 @@ def test_no_python_outside_anchor_scan(spark, data_root):
     assert "MapInArrow" in _plan(parsed)
 
 
+def test_patch_views_are_one_arrow_pass_without_exchange(spark, data_root):
+    plan = _plan(patches.augment(patch_jobs.training_rows(patch_jobs.read_labeled(spark, f"{data_root}/sf0.001"))))
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+    assert not any(node in plan for node in PYTHON_NODES if node != "MapInArrow")
+
+
 def test_pagerank_step_does_not_shuffle_edges(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
