@@ -88,8 +88,8 @@ def _shared_parts(length: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _first_mark(line: np.ndarray, doc: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """Bit of a line at one place in the corpus."""
-    return (mix(line + doc.astype(np.uint64) * _BASE + number.astype(np.uint64)) % np.uint64(MARK_BITS)).astype(np.int64)
+    """A positive number for a line at one place in the corpus."""
+    return (mix(line + doc.astype(np.uint64) * _BASE + number.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
 
 def _mark_table(marks: DataFrame) -> np.ndarray:
@@ -145,7 +145,8 @@ def similar_lines(docs: DataFrame) -> DataFrame:
                    .select("line", "f.*"), f"{folder}/first")
 
     # Distinct lines that share their beginning or end with another one.
-    parts = first.select("mark", F.explode(F.array_distinct("parts")).alias("part"))
+    bits = MARK_BITS
+    parts = first.select((F.col("mark") % bits).alias("mark"), F.explode(F.array_distinct("parts")).alias("part"))
     shared = parts.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("part"))).filter("n > 1")
     sent = spark.sparkContext.broadcast(_mark_table(shared))
 
@@ -154,7 +155,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
         for block in blocks(batches):
             found = _Lines(block.column(2))
             whole, doc = found.whole(), block.column(0).to_numpy()[found.owner]
-            mark = _first_mark(whole, doc, found.number)
+            mark = _first_mark(whole, doc, found.number) % bits
             chosen = np.flatnonzero((found.length >= MIN_WORDS) & _is_set(marks, mark))
             line, gap, rest = found.deletions(chosen)
             line, gap, rest = np.r_[line, chosen], np.r_[gap, np.full(len(chosen), -1)], np.r_[rest, whole[chosen]]
@@ -166,14 +167,16 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
     near = docs.select("doc", "text_key", "text").mapInArrow(
         expand, "rest long, gap int, doc long, number int, line long")
-    at = F.struct("doc", "number")
+    # Copies of one line have the same rests, so the line decides between different lines at equal places only.
+    at = F.struct("doc", "number", "line")
     same_gap, same_rest = W.partitionBy("rest", "gap"), W.partitionBy("rest")
     later = near.withColumn("replaced", F.min(at).over(same_gap)).withColumns({
         "without": F.min(F.when(F.col("gap") < 0, at)).over(same_rest),
         "longer": F.min(F.when(F.col("gap") >= 0, at)).over(same_rest)})
     beaten = later.filter((F.col("replaced") < at) | F.when(F.col("gap") < 0, F.col("longer") < at).otherwise(F.col("without") < at))
-    gone = beaten.select("line").distinct()
-    keepers = first.join(gone, "line", "left_anti").select("line", place.alias("keeper"))
+    # A later copy that shares a bit by chance loses to the first one; that says nothing about the first one.
+    gone = beaten.select("line", "doc", "number").distinct()
+    keepers = first.join(gone, ["line", "doc", "number"], "left_anti").select("line", place.alias("keeper"))
     return lines.join(keepers, "line", "left").filter(
         F.col("keeper").isNull() | (F.col("keeper") != place)).select("doc", "text_key", "number")
 

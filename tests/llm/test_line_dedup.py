@@ -31,7 +31,7 @@ def _expected(docs):
     return out
 
 
-def test_matches_comparison_of_all_lines(spark):
+def _edited_lines():
     # Made-up lines with one or two random edits between them.
     rng = random.Random(3)
     vocabulary = [f"w{k}é" for k in range(40)]
@@ -48,11 +48,23 @@ def test_matches_comparison_of_all_lines(spark):
             lines.append(" ".join(line).upper() if rng.random() < 0.1 else "  ".join(line))
         docs.append((doc_id, "\n".join(lines)))
     # Upper-casing É is not undone by lower-casing A-Z, so keep to plain letters there.
-    docs = [(i, t.replace("É", "é")) for i, t in docs]
+    return [(i, t.replace("É", "é")) for i, t in docs]
+
+
+def _check(spark, docs):
     found = line_dedup.remove_similar_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(5)).collect()
     assert {r.doc_id: (r.lines_removed, r.text) for r in found} == _expected(docs)
 
 
+def test_matches_comparison_of_all_lines(spark):
+    _check(spark, _edited_lines())
+
+
+def test_first_copies_stay_when_marks_are_shared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MARK_BITS", 8)
+    _check(spark, _edited_lines())
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, "a"), (2, "", "b"), (None, "one two three four five", "c"), (3, "one two three four five", "d"),
             (4, "short\nONE two three  four five", "e"), (5, "\n\n \n", "f")]
