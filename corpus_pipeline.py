@@ -23,9 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those left empty go."""
+    """Documents without lines that an earlier one has; those left without a word go."""
     cut = line_dedup.remove_similar_lines(docs)
-    left = cut.filter((F.col("lines_removed") == 0) | (F.col("text") != ""))
+    left = cut.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

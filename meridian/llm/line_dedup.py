@@ -184,8 +184,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, plus lines_removed (long).
 
-    Lines of under five words stay, unless every longer line of their document
-    goes: then the text becomes empty.  Words are compared without regard to the
+    All other lines stay as they are, lines of under five words always.  Words are compared without regard to the
     case of A-Z and to white space.  Null texts stay null.  Repeated rows, equal
     in doc_id and text, are treated alike.  An empty table gives an empty result.
     """
@@ -210,9 +209,7 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         keyed.filter(~may_lose), allowMissingColumns=True)
     left = F.transform(F.array(F.split(F.col(text), "\n")), lambda lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda k: F.get(lines, k)))[0]
-    long_line = F.exists("_left", lambda x: x.rlike(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+){4}[^\x20\x09-\x0D]"))
-    return (joined.withColumn("_left", F.when(F.col("_gone").isNotNull(), left))
-            .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).when(long_line, F.array_join("_left", "\n")).otherwise(""))
+    return (joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")))
             .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
             .select(*[F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"], "lines_removed"))
 

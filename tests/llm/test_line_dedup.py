@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from meridian.llm import line_dedup
 
 
@@ -26,8 +27,7 @@ def _expected(docs):
                     gone += 1
                     continue
             kept.append(line)
-        whole = "\n".join(kept) if not gone or any(len(x.split()) >= line_dedup.MIN_WORDS for x in kept) else ""
-        out[doc_id] = (gone, whole)
+        out[doc_id] = (gone, "\n".join(kept))
     return out
 
 
@@ -70,6 +70,16 @@ def test_odd_rows_and_clashing_columns(spark):
             (4, "short\nONE two three  four five", "e"), (5, "\n\n \n", "f")]
     df = spark.createDataFrame(rows, "doc_id long, text string, line string").withColumnRenamed("line", "doc")
     found = {r.doc: (r.text, r.lines_removed) for r in line_dedup.remove_similar_lines(df).collect()}
-    assert found == {"a": (None, 0), "b": ("", 0), "c": ("one two three four five", 0), "d": ("", 1), "e": ("", 1),
+    assert found == {"a": (None, 0), "b": ("", 0), "c": ("one two three four five", 0), "d": ("", 1), "e": ("short", 1),
                      "f": ("\n\n \n", 0)}
     assert line_dedup.remove_similar_lines(df.limit(0)).count() == 0
+
+
+def test_short_lines_outlive_a_repeated_one(spark):
+    # Made-up documents that share one line.
+    shared = "this line stands in every document"
+    rows = [(1, shared), (2, f"a poem\n\n{shared}\nof short lines"), (3, f"{shared}\n短い行\n別の行"), (4, f" \n{shared}\n")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    left = {1: shared, 2: "a poem\n\nof short lines", 3: "短い行\n別の行"}
+    assert found == {i: (text, len(text)) for i, text in left.items()}
