@@ -26,6 +26,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Tags that run inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: What a document's head may hold; anything else ends a head whose end tag is left out.
+HEAD_TAGS = frozenset("head title base link meta script style noscript template".split())
 #: Tags that an opening tag of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 BOILERPLATE_TAGS = frozenset("nav aside footer form menu dialog header".split())
@@ -48,37 +50,48 @@ NEIGHBOUR, SAME_PATH = 0.3, 0.9
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _evidence(tag: str, attrs: list[tuple[str, str | None]]) -> float:
-    """What an element says about the text inside it."""
+def _evidence(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[float, bool]:
+    """What an element says about the text inside it, and whether it is named like furniture."""
     given = {k: v or "" for k, v in attrs}
-    if tag in ("article", "main"):
-        return IN_ARTICLE
     names = {x.lower() for x in _NAME.findall(f"{given.get('class', '')} {given.get('id', '')}")} if given else ()
+    named = any(x in BOILERPLATE_WORDS or x.startswith(BOILERPLATE_BEGINNINGS) for x in names)
+    if tag in ("article", "main"):
+        return IN_ARTICLE, named
     if (tag in BOILERPLATE_TAGS or given.get("role") in BOILERPLATE_ROLES or "hidden" in given
-            or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-            or any(x in BOILERPLATE_WORDS or x.startswith(BOILERPLATE_BEGINNINGS) for x in names)):
-        return IN_BOILERPLATE
-    return IN_CONTENT_NAME if any(x in CONTENT_WORDS for x in names) else 0.0
+            or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")):
+        return IN_BOILERPLATE, named
+    # Names of the outermost elements tell about the layout of the whole page.
+    return IN_CONTENT_NAME if any(x in CONTENT_WORDS for x in names) else 0.0, named and tag not in ("html", "body")
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, characters in links, evidence, path) of every block."""
+    """Collects (text, characters in links, innermost element, path) of every block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float, tuple[int, ...]]] = []
-        self._open: list[tuple[str, float, int]] = []  # tag, evidence inside it, number
+        self.blocks: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self._open: list[tuple[str, int]] = []  # tag, number
+        # Tag, number of the element around it, evidence and furniture name; number 0 is the page.
+        self._elements: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
         self._text: list[str] = []
-        self._linked = self._hidden = self._links = self._count = 0
+        self._linked = self._hidden = self._links = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            outer = [x for x in self._open if x[0] not in INLINE]
-            self.blocks.append((text, self._linked, outer[-1][1] if outer else 0.0, tuple(x[2] for x in outer)))
+            path = tuple(number for tag, number in self._open if tag not in INLINE)
+            self.blocks.append((text, self._linked, path[-1] if path else 0, path))
         self._text, self._linked = [], 0
 
+    def _end_head(self) -> None:
+        for k, (tag, _) in enumerate(self._open):
+            if tag == "head":
+                self._close(k)
+                break
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self._open and self._open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._end_head()
         if tag not in INLINE:
             self._end_block()
         elif tag == "br":
@@ -92,18 +105,14 @@ class _Blocks(HTMLParser):
                     break
                 if self._open[k][0] not in INLINE:
                     break
-        said, outer = _evidence(tag, attrs), self._open[-1][1] if self._open else 0.0
-        # Furniture stays furniture, but a form or header may wrap a whole article.
-        wrapped = tag in ("article", "main") and not any(
-            x[0] in ("nav", "aside", "footer") or x[1] <= IN_BOILERPLATE and x[0] not in ("form", "header") for x in self._open)
-        inside = said if wrapped or said == IN_BOILERPLATE else outer if outer == IN_BOILERPLATE else max(said, outer)
-        self._count += 1
-        self._open.append((tag, inside, self._count))
+        around = self._open[-1][1] if self._open else 0
+        self._open.append((tag, len(self._elements)))
+        self._elements.append((tag, around, *_evidence(tag, attrs)))
         self._hidden += tag in HIDDEN
         self._links += tag == "a"
 
     def _close(self, k: int) -> None:
-        for tag, _, _ in self._open[k:]:
+        for tag, _ in self._open[k:]:
             self._hidden -= tag in HIDDEN
             self._links -= tag == "a"
         del self._open[k:]
@@ -119,6 +128,8 @@ class _Blocks(HTMLParser):
                 break  # a stray end tag does not close the block around it
 
     def handle_data(self, data):
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self._hidden:
             self._text.append(data)
             if self._links:
@@ -128,7 +139,44 @@ class _Blocks(HTMLParser):
         self.feed(page)
         self.close()
         self._end_block()
-        return self.blocks
+        inside = self._inside()
+        return [(text, linked, inside[k], path) for text, linked, k, path in self.blocks]
+
+    def _inside(self) -> list[float]:
+        """Evidence for the text of every element, from it and the elements around it."""
+        wrappers = self._wrappers() if any(x[3] for x in self._elements) else set()
+        inside, furniture = [0.0], [False]
+        for k, (tag, around, said, named) in enumerate(self._elements[1:], 1):
+            if named and k not in wrappers and tag not in ("article", "main"):
+                said = IN_BOILERPLATE
+            outer = inside[around]
+            # Furniture stays furniture, but a form or header may wrap a whole article.
+            wrapped = tag in ("article", "main") and not furniture[around]
+            inside.append(said if wrapped or said == IN_BOILERPLATE else outer if outer == IN_BOILERPLATE else max(said, outer))
+            furniture.append(furniture[around] or said == IN_BOILERPLATE and tag not in ("form", "header"))
+        return inside
+
+    def _wrappers(self) -> set[int]:
+        """Elements around a main part and the longest article, in a main part if there is one.
+
+        Their names tell about the layout, as in "with-sidebar".  Shorter articles do
+        not count: comments and teasers are often marked up as articles too.
+        """
+        length = dict.fromkeys((k for k, x in enumerate(self._elements) if x[0] in ("article", "main")), 0)
+        for text, _, _, path in self.blocks:
+            for k in path:
+                if k in length:
+                    length[k] += len(text)
+        main = {k for k in length if self._elements[k][0] == "main" and length[k]}
+        articles = [k for k in length if self._elements[k][0] == "article" and not self._elements[k][3]
+                    and (not main or main & self._around(k))]
+        return set().union(*(self._around(k) for k in [*main, *sorted(articles, key=length.get)[-1:]]))
+
+    def _around(self, k: int) -> set[int]:
+        found = set()
+        while k := self._elements[k][1]:
+            found.add(k)
+        return found
 
 
 def minimum_cut(gain: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:

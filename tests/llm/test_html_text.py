@@ -16,6 +16,26 @@ def test_furniture_is_left_out():
     assert html_text.main_text("just text") == "just text"
 
 
+def test_names_of_wrappers_tell_about_the_layout():
+    # Made-up pages whose outer elements are named after furniture that they hold.
+    article = "<article><h1>Title</h1><p>The story itself is told in this paragraph.</p></article>"
+    rest = ('<div class="sidebar"><p>Popular posts</p></div><div id="comments"><article><p>Great, thanks!</p></article></div>'
+            '<div class="related"><article><p>Read this next</p></article></div>')
+    text = "Title The story itself is told in this paragraph."
+    for page in (f'<body class="has-sidebar">{article}{rest}</body>',
+                 f'<html class="no-cookie"><body class="comments-open"><main>{article}</main>{rest}</body></html>',
+                 f'<body class="has-sidebar"><p>{text}</p></body>',
+                 f'<body><div class="with-sidebar"><div>{article}</div>{rest}</div></body>',
+                 f'<body><div class="sidebar-right"><main><h1>Title</h1><p>{text[6:]}</p></main>{rest}</div></body>'):
+        assert html_text.main_text(page) == text
+
+
+def test_head_without_end_tag():
+    for page in ("<html><head><title>Name</title><meta charset=utf-8><body><p>Some text.</p></body></html>",
+                 "<head><title>Name</title><p>Some text.</p>", "<head><title>Name</title>\nSome text."):
+        assert html_text.main_text(page) == "Some text."
+
+
 def test_cut_costs_no_more_than_any_labelling():
     rng = random.Random(1)
     for _ in range(300):
