@@ -31,6 +31,9 @@ MIN_WORDS = 5
 #: Bits of the table that marks lines worth expanding; others share a bit by chance and only cost time.
 MARK_BITS = 1 << 25
 
+#: Stands for the deleted position of a line that is known to have an earlier one like it.
+BEATEN = -2
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -106,6 +109,18 @@ def _is_set(table: np.ndarray, mark: np.ndarray) -> np.ndarray:
     return (table[mark >> 3] >> (mark & 7) & 1).astype(bool)
 
 
+def _earliest(line: np.ndarray, gap: np.ndarray, rest: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first row of each rest and gap, and one row with the gap ``BEATEN`` for
+    every line that has a different line before it there.
+
+    Only the earliest line can decide about others, so a rest that very many lines
+    share reaches the shuffle with a few rows from each block.
+    """
+    _, at, group = np.unique(mix(rest + gap.astype(np.uint64) * _BASE), return_index=True, return_inverse=True)
+    lost = np.unique(line[whole[line] != whole[line[at[group]]]])
+    return np.r_[line[at], lost], np.r_[gap[at], np.full(len(lost), BEATEN)], np.r_[rest[at], whole[lost]]
+
+
 def _long(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int64))
 
@@ -147,7 +162,8 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     # Distinct lines that share their beginning or end with another one.
     bits = MARK_BITS
     parts = first.select((F.col("mark") % bits).alias("mark"), F.explode(F.array_distinct("parts")).alias("part"))
-    shared = parts.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("part"))).filter("n > 1")
+    common = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = parts.join(common, "part", "left_semi")
     sent = spark.sparkContext.broadcast(_mark_table(shared))
 
     def expand(batches):
@@ -157,8 +173,10 @@ def similar_lines(docs: DataFrame) -> DataFrame:
             whole, doc = found.whole(), block.column(0).to_numpy()[found.owner]
             mark = _first_mark(whole, doc, found.number) % bits
             chosen = np.flatnonzero((found.length >= MIN_WORDS) & _is_set(marks, mark))
+            chosen = chosen[np.lexsort((whole[chosen], found.number[chosen], doc[chosen]))]
             line, gap, rest = found.deletions(chosen)
             line, gap, rest = np.r_[line, chosen], np.r_[gap, np.full(len(chosen), -1)], np.r_[rest, whole[chosen]]
+            line, gap, rest = _earliest(line, gap, rest, whole)
             for a in range(0, len(line), 500_000):
                 at = line[a:a + 500_000]
                 yield pa.RecordBatch.from_arrays(
@@ -171,9 +189,9 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     at = F.struct("doc", "number", "line")
     same_gap, same_rest = W.partitionBy("rest", "gap"), W.partitionBy("rest")
     later = near.withColumn("replaced", F.min(at).over(same_gap)).withColumns({
-        "without": F.min(F.when(F.col("gap") < 0, at)).over(same_rest),
+        "without": F.min(F.when(F.col("gap") == -1, at)).over(same_rest),
         "longer": F.min(F.when(F.col("gap") >= 0, at)).over(same_rest)})
-    beaten = later.filter((F.col("replaced") < at) | F.when(F.col("gap") < 0, F.col("longer") < at).otherwise(F.col("without") < at))
+    beaten = later.filter((F.col("gap") == BEATEN) | (F.col("replaced") < at) | F.when(F.col("gap") < 0, F.col("longer") < at).otherwise(F.col("without") < at))
     # A later copy that shares a bit by chance loses to the first one; that says nothing about the first one.
     gone = beaten.select("line", "doc", "number").distinct()
     keepers = first.join(gone, ["line", "doc", "number"], "left_anti").select("line", place.alias("keeper"))

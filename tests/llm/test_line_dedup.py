@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from meridian.llm import line_dedup
 
@@ -83,3 +85,13 @@ def test_short_lines_outlive_a_repeated_one(spark):
     found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     left = {1: shared, 2: "a poem\n\nof short lines", 3: "短い行\n別の行"}
     assert found == {i: (text, len(text)) for i, text in left.items()}
+
+
+def test_a_rest_shared_by_many_lines_leaves_a_block_once():
+    # Made-up lines: 1,000 that differ in their last word, and a copy of the first.
+    count = 1_000
+    line, gap, rest = np.arange(count + 1), np.full(count + 1, 4), np.full(count + 1, 7, np.uint64)
+    whole = np.r_[np.arange(count), 0].astype(np.uint64)
+    line, gap, rest = line_dedup._earliest(line, gap, rest, whole)
+    assert [(0, 7)] == [(i, r) for i, g, r in zip(line, gap, rest) if g == 4]
+    assert line[gap == line_dedup.BEATEN].tolist() == list(range(1, count))
