@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from meridian.session import scratch_dir
 
 #: Members of a group that a task holds from one side of a pair of tiles.
 TILE = 4_000
+#: Bytes of text that a task holds from one side of a pair of tiles, or one text if that is longer.
+TILE_BYTES = 32_000_000
 #: How many n-grams count as common at most.  Their order affects speed, not results.
 MAX_COMMON = 200_000
 #: Stands for a null doc_id inside the operator.
@@ -135,11 +138,15 @@ class Tile:
         return links
 
 
-def _tiles(members: DataFrame, group: str, key: str) -> DataFrame:
+def _tiles(members: DataFrame, group: str, key: str, size: str | None = None) -> DataFrame:
     """Deal the members of each group with more than one to tasks: all to one, or
-    for a group larger than a tile to every pair of its tiles."""
+    for a group larger than a tile, in members or in bytes by the column ``size``,
+    to every pair of its tiles."""
+    parts = F.ceil(F.count(F.lit(1)) / TILE)
+    if size:  # more tiles than members would only repeat work
+        parts = F.least(F.greatest(parts, F.ceil(F.sum(size) / TILE_BYTES)), F.count(F.lit(1)))
     counts = members.groupBy(F.col(group).alias("_group")).agg(
-        F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("_parts"), F.count(F.lit(1)).alias("_members")).filter("_members > 1")
+        parts.cast("int").alias("_parts"), F.count(F.lit(1)).alias("_members")).filter("_members > 1")
     own = F.pmod(F.hash(key), F.col("_parts"))
     return (members.join(counts, F.col(group) == F.col("_group"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
@@ -165,6 +172,11 @@ def _by_tile(batches):
         yield rest
 
 
+def _tile_sets(tile: pa.Table, n: int) -> list[np.ndarray]:
+    """N-gram sets of a tile's texts, built block by block."""
+    return [grams for part in blocks(tile.select(["text"]).to_batches()) for grams in ngram_sets(part.column(0), n)]
+
+
 def _links(tile: pa.Table, forest: list[tuple[int, int]]) -> pa.RecordBatch:
     keys = tile["set_key"].to_numpy()
     ends = np.array(forest, dtype=np.int64).reshape(-1, 2)
@@ -216,16 +228,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: st
                 shared_one = size - -(-percent * size // 100) + 1 if size else 0
                 firsts.append(np.r_[grams[~often], grams[often]][:shared_one].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                [part.column(0), part.column(1), pc.binary_length(part.column(2)).cast(pa.int64()),
+                 pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(bitmaps, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "set_key", "n", "bitmap", "firsts"])
+                ["doc_id", "text_key", "bytes", "set_key", "n", "bitmap", "firsts"])
     signed = stored(docs.mapInArrow(
-        sign, "doc_id long, text_key long, set_key long, n long, bitmap binary, firsts array<long>"), f"{folder}/signed")
+        sign, "doc_id long, text_key long, bytes long, set_key long, n long, bitmap binary, firsts array<long>"), f"{folder}/signed")
     # Equal sets have equal bitmaps and first n-grams; one document stands for all of them.
     sets = stored(signed.filter("n > 0").groupBy("set_key").agg(
-        F.min(F.struct(F.col("doc_id") == NO_ID, "doc_id", "text_key")).alias("one"), F.first("n").alias("n"),
+        F.min(F.struct(F.col("doc_id") == NO_ID, "doc_id", "text_key", "bytes")).alias("one"), F.first("n").alias("n"),
         F.first("bitmap").alias("bitmap"), F.first("firsts").alias("firsts"))
-        .select("set_key", "one.doc_id", "one.text_key", "n", "bitmap", "firsts"), f"{folder}/sets")
+        .select("set_key", "one.doc_id", "one.text_key", "one.bytes", "n", "bitmap", "firsts"), f"{folder}/sets")
 
     def loose(batches):
         for tile in _by_tile(batches):
@@ -238,9 +251,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: st
 
     def exact(batches):
         for tile in _by_tile(batches):
-            grams = ngram_sets(tile["text"].combine_chunks(), n)
+            grams = _tile_sets(tile, n)
             yield _links(tile, Tile(np.array([len(x) for x in grams]), [_bitmap(x) for x in grams], percent, grams).forest())
-    dealt = _tiles(candidates.withColumnRenamed("node", "set_key"), "component", "set_key").select("tile", "set_key")
+    sized = candidates.withColumnRenamed("node", "set_key").join(sets.select("set_key", "bytes"), "set_key")
+    dealt = _tiles(sized, "component", "set_key", "bytes").select("tile", "set_key")
     texts = dealt.join(sets.select("set_key", "doc_id", "text_key", "n"), "set_key").join(docs, ["doc_id", "text_key"])
     groups = connected_components(
         texts.select("tile", "n", "set_key", "text").repartition("tile").sortWithinPartitions("tile", "n")

@@ -55,6 +55,14 @@ def test_groups_larger_than_a_tile(spark, monkeypatch):
     _check(spark, _copies(2), 5, 80)
 
 
+def test_groups_with_more_text_than_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_BYTES", 3_000)
+    _check(spark, _copies(3), 5, 80)
+    members = spark.createDataFrame([(1, k, 1_000) for k in range(12)], "component long, set_key long, bytes long")
+    held = near_dedup._tiles(members, "component", "set_key", "bytes").groupBy("tile").count().collect()
+    assert len(held) > 1 and max(r["count"] for r in held) < 12
+
+
 def test_odd_table(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
     found = near_dedup.similar_documents(docs, 4, 85).collect()
