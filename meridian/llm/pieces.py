@@ -6,7 +6,8 @@ two pieces apart and is ruled out (minus infinity) otherwise.  That makes
 encoding a max-plus product of step matrices, which can be cut anywhere.  A long
 text is cut into chunks; each chunk is reduced to a transfer matrix from the
 piece that reaches over its beginning to the piece that reaches over its end, the
-matrices are combined, and every chunk then traces its own part of the path.
+matrices of a text are applied one after another, and every chunk then traces its
+own part of the path.
 
 The result equals that of the model's own merge rules, for models of the merging
 (BPE) kind that keep texts as they are apart from marking spaces.
