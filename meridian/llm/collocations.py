@@ -19,6 +19,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -34,10 +35,20 @@ SALTS = 16
 #: Pieces end at these characters; words are what white space leaves of a piece.
 PIECE_END = r"[.,;:!?\n-\r]"
 
-_ARRAYS = ("first", "label", "weight", "target")
+_ARRAYS = ("sizes", "label", "weight", "target")
 _TRANSDUCER = "range int, names array<string>, " + ", ".join(f"{a} binary" for a in _ARRAYS)
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers.  Most are small, so their first, second, ... bytes go together."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def unsqueezed(data) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").reshape(-1)
+
+
 def grouped(parent: np.ndarray, label: np.ndarray, labels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (parent, label) in order, and the place of every row among them."""
     keys, places = np.unique(parent.astype(np.int64) * labels + label, return_inverse=True)
@@ -109,15 +120,16 @@ class Transducer:
         return weight
 
     def row(self, number: int) -> pa.RecordBatch:
-        arrays = [pa.array([np.asarray(getattr(self, a)).astype("<i8" if a == "weight" else "<i4").tobytes()], pa.binary())
-                  for a in _ARRAYS]
-        names = pa.ListArray.from_arrays(pa.array([0, len(self.names)], pa.int32()), self.names.cast(pa.string()))
+        """One row that holds the transducer and the words that it reads."""
+        used, label = np.unique(self.label, return_inverse=True)
+        arrays = [pa.array([squeezed(x)], pa.binary()) for x in (np.diff(self.first), label, self.weight, self.target)]
+        names = pa.ListArray.from_arrays(pa.array([0, len(used)], pa.int32()), self.names.take(pa.array(used)).cast(pa.string()))
         return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), names, *arrays], ["range", "names", *_ARRAYS])
 
     @classmethod
     def read(cls, row: dict) -> Transducer:
-        return cls(row["names"].values, *[np.frombuffer(row[a].as_buffer(), "<i8" if a == "weight" else "<i4").astype(np.int64)
-                                          for a in _ARRAYS])
+        sizes, *rest = [unsqueezed(row[a].as_buffer()) for a in _ARRAYS]
+        return cls(row["names"].values, np.r_[0, np.cumsum(sizes)], *rest)
 
 
 def unite(transducers: list[Transducer], least: int = 0) -> Transducer:
