@@ -32,10 +32,10 @@ from meridian.session import scratch_dir
 
 #: Ids in a block; a multiple of 8, so that blocks end on whole bytes.
 BLOCK_IDS = 65_536
-#: Packed bytes that a file holds, about.  Readers take a file at once.
-FILE_BYTES = 32_000_000
+#: Text that a file holds, about.  Readers take a file at once.
+TEXT_BYTES = 32_000_000
 #: Words whose ids a task remembers, about.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 #: Stands for a null document number.
 NO_NUMBER = -2 ** 63
 _TAIL = "<8s6Q"
@@ -92,45 +92,48 @@ class PackedFile:
 
 
 class WordIds:
-    """Ids of texts from a tokenizer that drops white space and splits at it, before
-    ASCII marks that follow ASCII letters, and around digits.  Each distinct word is
-    encoded once and remembered."""
+    """Ids of texts from a byte-level tokenizer that drops white space and case and splits
+    at white space, before ASCII marks that follow letters, and around digits.  Each
+    distinct word is encoded once and remembered."""
 
     def __init__(self, tokenizer, end: int):
-        self.tokenizer, self.end = tokenizer, end
+        from tokenizers.pre_tokenizers import ByteLevel
+        self.tokenizer, self.end, self.byte_level = tokenizer, end, ByteLevel(add_prefix_space=False, use_regex=False)
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
         """Start with one word, number 0: the end of a text."""
-        self.known, self.ids, self.starts = {}, np.array([self.end], "<u4"), np.array([0, 1])
+        self.known, self.ids = {}, pa.array([[self.end]], pa.list_(pa.uint32()))
+
+    def encode(self, word: str) -> list[int]:
+        if word.isalpha() and word.islower() and (word.isascii() or max(word) < "\u0250"):
+            # Small Latin letters: nothing to normalise or split.
+            plain = word if word.isascii() else self.byte_level.pre_tokenize_str(word)[0][0]
+            return [t.id for t in self.tokenizer.model.tokenize(plain)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def learn(self, words: list[str]) -> np.ndarray:
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         new = [w for w in words if w not in self.known]
         if new:
-            first = len(self.starts) - 1
-            self.known.update(zip(new, range(first, first + len(new))))
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], "<u4")])
-            self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])]
-        return np.array([self.known[w] for w in words], np.int64)
+            self.known.update(zip(new, range(len(self.ids), len(self.ids) + len(new))))
+            self.ids = pa.concat_arrays([self.ids, pa.array(map(self.encode, new), self.ids.type)])
+        return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special):
             # Names of special tokens stay whole; elsewhere smaller words are fewer words.
             texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([0-9])", r" \1 ")
-            texts = pc.replace_substring_regex(texts, r"([a-z])([!-/:-@\[-`{-~])", r"\1 \2")
+            texts = pc.replace_substring_regex(texts, r"(\pL)([!-/:-@\[-`{-~])", r"\1 \2")
         lists = pc.ascii_split_whitespace(texts)
         offsets = lists.offsets.to_numpy().astype(np.int64)
         coded = lists.values.slice(offsets[0], offsets[-1] - offsets[0]).dictionary_encode()
         offsets = offsets - offsets[0]
         codes = np.insert(self.learn(coded.dictionary.to_pylist())[coded.indices.to_numpy()], offsets[1:], 0)
-        lengths = np.diff(self.starts)[codes]
-        before = np.r_[0, np.cumsum(lengths)]
-        ids = self.ids[np.repeat(self.starts[codes] - before[:-1], lengths) + np.arange(before[-1])]
-        return ids, np.diff(before[offsets + np.arange(len(offsets))])
+        found = self.ids.take(pa.array(codes))
+        return found.flatten().to_numpy(), np.diff(found.offsets.to_numpy()[offsets + np.arange(len(offsets))])
 
 
 def text_ids(tokenizer, end: int):
@@ -141,9 +144,9 @@ def text_ids(tokenizer, end: int):
     return find
 
 
-def encode(docs: DataFrame, tokenizer_json: str, end: int, by_word: bool,
-           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, row, n_tokens, ids): every whole text as token ids and the id ``end``.
+def encoder(tokenizer_json: str, end: int, by_word: bool):
+    """A function from Arrow batches of (doc_id, text) to (doc_id, n_tokens, ids): every
+    whole text as token ids and the id ``end``.
 
     ``by_word`` is several times faster, but only right for tokenizers that split as
     ``WordIds`` says; ``word_bpe_49k.json`` is one.
@@ -153,31 +156,37 @@ def encode(docs: DataFrame, tokenizer_json: str, end: int, by_word: bool,
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        kind = "<u2" if bits_for(tokenizer.get_vocab_size()) <= 16 else "<u4"
+        kind = id_type(tokenizer.get_vocab_size())
         find = (WordIds if by_word else text_ids)(tokenizer, end)
         for block in blocks(batches):
-            ids, counts = find(pc.fill_null(block.column(2), ""))
+            ids, counts = find(pc.fill_null(block.column(1), ""))
             ids = ids.astype(kind)
             ends = np.r_[0, np.cumsum(counts)] * ids.itemsize
             packed = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype("<i8")), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), pa.array(counts, pa.int64()),
-                                              packed.cast(pa.binary())], ["doc_id", "row", "n_tokens", "ids"])
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
-                       F.col(text).alias("text")).mapInArrow(ids_of, "doc_id long, row long, n_tokens long, ids binary")
+            yield pa.RecordBatch.from_arrays([block.column(0), pa.array(counts, pa.int64()), packed.cast(pa.binary())],
+                                             ["doc_id", "n_tokens", "ids"])
+    return ids_of
+
+
+def id_type(vocabulary: int) -> str:
+    return "<u2" if bits_for(vocabulary) <= 16 else "<u4"
 
 
-def write_files(encoded: DataFrame, path: str, vocabulary: int, file_bytes: int = FILE_BYTES) -> None:
-    """Write encoded documents as packed files under ``path`` in ascending order.
+def write_files(docs: DataFrame, path: str, tokenizer_json: str, end: int, by_word: bool = False,
+                doc_id: str = "doc_id", text: str = "text", text_bytes: int = TEXT_BYTES) -> None:
+    """Write all documents as packed files under ``path`` in ascending order.
 
-    Null numbers come first and repeated ones are kept.  No documents, no files.
+    Null numbers come first and repeated ones are kept.  Empty files hold nothing.
     """
-    bits, kind = bits_for(vocabulary), "<u2" if bits_for(vocabulary) <= 16 else "<u4"
+    from tokenizers import Tokenizer
+    vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab_size()
+    bits, kind, encoded = bits_for(vocabulary), id_type(vocabulary), encoder(tokenizer_json, end, by_word)
 
     def parts(batches):
         """The pieces of one file; the writer puts a newline after each."""
         held, waiting, offsets, numbers, counts, at = [], 0, [], [], [], 0
-        for batch in batches:
+        for batch in encoded(batches):
             numbers.append(pc.fill_null(batch.column(0), NO_NUMBER).to_numpy())
             counts.append(batch.column(1).to_numpy())
             for data in batch.column(2):
@@ -206,10 +215,12 @@ def write_files(encoded: DataFrame, path: str, vocabulary: int, file_bytes: int
         for piece in parts(batches):
             yield pa.RecordBatch.from_arrays([pa.array([piece], pa.binary())], ["value"])
 
-    size = encoded.agg(F.sum("n_tokens")).first()[0] or 0
-    files = max(1, -(-size * bits // (8 * file_bytes)))
-    (encoded.repartitionByRange(files, "doc_id", "row").sortWithinPartitions("doc_id", "row")
-     .select("doc_id", "n_tokens", "ids").mapInArrow(rows, "value binary").select(F.col("value").cast("string"))
+    told = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    files = max(1, -(-(told.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // text_bytes))
+    # A number that very many rows share is spread over several files.
+    order = ["doc_id", F.xxhash64("text")]
+    (told.repartitionByRange(files, *order).sortWithinPartitions(*order).mapInArrow(rows, "value binary")
+     .select(F.col("value").cast("string"))
      .write.option("maxRecordsPerFile", 0).option("compression", "none").text(path))
 
 
@@ -245,11 +256,8 @@ def read_documents(spark: SparkSession, path: str, folder: str | None = None) ->
 def token_files_query(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """All documents as packed ids, read back from the files.  ``tokenizer`` is a file of
     the tokenizers library, by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR."""
-    from tokenizers import Tokenizer
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         model = file.read()
     folder = scratch_dir(spark, "token-files")
-    encoded = stored(encode(read_table(spark, tables_dir, "documents"), model, end=1, by_word=True),
-                     f"{folder}/encoded")
-    write_files(encoded, f"{folder}/packed", Tokenizer.from_str(model).get_vocab_size())
+    write_files(read_table(spark, tables_dir, "documents"), f"{folder}/packed", model, end=1, by_word=True)
     return read_documents(spark, f"{folder}/packed", folder)

@@ -8,7 +8,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from meridian.llm import token_files
-from meridian.llm.common import stored
 
 TOKENIZERS = [("word_bpe_49k.json", True), ("word_bpe_49k.json", False), ("byte_bpe_50k.json", False)]
 # Made-up texts with odd white space, marks without a letter before them and a special token's name.
@@ -37,8 +36,7 @@ def test_files_give_back_the_library_ids(spark, tmp_dir, monkeypatch, name, by_w
     tokenizer = Tokenizer.from_str(model)
     rows = [(k * 7 - 20, t) for k, t in enumerate(TEXTS * 3)] + [(None, "no number"), (1, "first"), (1, "second")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    encoded = stored(token_files.encode(docs, model, 1, by_word), f"{tmp_dir}/encoded")
-    token_files.write_files(encoded, f"{tmp_dir}/packed", tokenizer.get_vocab_size(), file_bytes=40_000)
+    token_files.write_files(docs, f"{tmp_dir}/packed", model, 1, by_word, text_bytes=90_000)
     wanted = {}
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
@@ -70,7 +68,7 @@ def test_word_ids_equal_the_library():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     find, rng = token_files.WordIds(tokenizer, 1), np.random.default_rng(3)
     # Made-up noise of letters, marks, digits, combining characters and white space.
-    signs = list("abstmreld''.,!?<|>`_-[]{}0129 \t\n ́̈éßÉΣς½²漢АA ZŁ")
+    signs = list("abstmreld''.,!?<|>`_-[]{}0129 \t\n ́̈éßñÉΣς½²漢АA ZŁªºŉǆÅ")
     texts = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(5000)]
     for k in range(0, 5000, 500):
         ids, counts = find(pa.array(texts[k:k + 500]))
