@@ -31,9 +31,8 @@ from meridian.sources import storage
 DAMPING = 0.85
 ITERATIONS = 10
 
-# The entries of one matrix row are kept in up to this many parts, so a hub that
-# most pages link to does not meet in one task.
-ROW_PARTS = 64
+# The row form cuts the matrix into this many bands of rows.
+ROW_BANDS = 64
 
 
 def _materialize(df: DataFrame, path: str | None) -> DataFrame:
@@ -249,6 +248,24 @@ def matvec_by_column(matrix: DataFrame, vector: DataFrame) -> DataFrame:
             .groupBy("row").agg(F.sum(F.col("weight") * F.col("x")).alias("value")))
 
 
+def row_blocks(matrix: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """The matrix in blocks, each a band of rows and the columns of one hash, and the
+    routes: the bands in which a column has entries.  Both are kept where they lie."""
+    banded = matrix.select(F.pmod("row", F.lit(ROW_BANDS)).alias("band"), "row", "col", "weight")
+    blocks = _keep_partitioned(banded, partitions, "band", "col")
+    return blocks, _keep_partitioned(blocks.select("band", "col").distinct(), partitions, "col")
+
+
+def matvec_by_block(blocks: DataFrame, routes: DataFrame, vector: DataFrame) -> DataFrame:
+    """The product over kept blocks.  Each entry of the vector (id, rank), which lies by
+    id, goes to the bands that its column reaches; blocks and routes do not move.  A
+    row's products are summed per block before the sums are added."""
+    sent = (routes.join(vector.select(F.col("id").alias("col"), F.col("rank").alias("x")), "col")
+            .select("band", "col", "x"))
+    return (blocks.join(sent, ["band", "col"])
+            .groupBy("row").agg(F.sum(F.col("weight") * F.col("x")).alias("value")))
+
+
 def matrix_pagerank(dictionary: DataFrame, matrix: DataFrame, by: str = "row",
                     iterations: int = ITERATIONS, damping: float = DAMPING,
                     work_dir: str | None = None) -> DataFrame:
@@ -256,8 +273,9 @@ def matrix_pagerank(dictionary: DataFrame, matrix: DataFrame, by: str = "row",
     ``matrix`` (row, col, weight).  Returns (id, vertex, rank); names are joined
     back once, after the last product.
 
-    ``by='row'`` keeps the matrix split by row, long rows in parts;
-    ``by='column'`` by column, where the vector's entries join in place.  Every step's vector is written under
+    ``by='row'`` keeps the matrix in blocks of row bands, to which the vector's entries
+    are sent; ``by='column'`` by column, where the vector's entries join in place.
+    Neither moves the matrix after it is laid out.  Every step's vector is written under
     ``work_dir/vectors``.
     """
     if by not in ("row", "column"):
@@ -270,28 +288,27 @@ def matrix_pagerank(dictionary: DataFrame, matrix: DataFrame, by: str = "row",
     if n == 0:
         return spark.createDataFrame([], "id long, vertex string, rank double")
     use_rows = by == "row"
-    keys = ("row", F.pmod("col", F.lit(ROW_PARTS))) if use_rows else ("col",)
-    m = _keep_partitioned(matrix.select("row", "col", "weight"), parts, *keys)
+    kept = (row_blocks(matrix, parts) if use_rows
+            else (_keep_partitioned(matrix.select("row", "col", "weight"), parts, "col"),))
     ids = _keep_partitioned(dictionary.select("id", "out_degree"), parts, "id")
-    product: Callable[[DataFrame, DataFrame], DataFrame] = matvec_by_row if use_rows else matvec_by_column
+    product: Callable[..., DataFrame] = matvec_by_block if use_rows else matvec_by_column
 
     vec_root = f"{work_dir}/vectors"
     vec, d, _ = _materialize_vector(ids.withColumn("rank", F.lit(1.0 / n)),
                                     f"{vec_root}/{storage.version_name(0)}", "id")
     try:
         for step in range(1, iterations + 1):
-            current = vec if use_rows else _keep_partitioned(vec, parts, "id")
-            prod = product(m, current)
+            current = _keep_partitioned(vec, parts, "id")
+            prod = product(*kept, current)
             base = (1.0 - damping) / n + damping * d / n
             new = (ids.join(prod, F.col("id") == F.col("row"), "left")
                    .select("id", "out_degree",
                            (F.lit(base) + F.lit(damping) * F.coalesce("value", F.lit(0.0))).alias("rank")))
             vec, d, _ = _materialize_vector(new, f"{vec_root}/{storage.version_name(step)}", "id")
-            if not use_rows:
-                current.unpersist()
+            current.unpersist()
     finally:
-        m.unpersist()
-        ids.unpersist()
+        for table in (*kept, ids):
+            table.unpersist()
     return (vec.join(dictionary.select("id", "vertex"), "id")
             .select("id", "vertex", "rank"))
 

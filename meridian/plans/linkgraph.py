@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import links as L
 from meridian.operators import rank as R
+from meridian.operators import reach
 from meridian.session import scratch_dir, store_root
 from meridian.sources import pages as page_io
 from meridian.sources import reports, storage
@@ -59,6 +60,15 @@ def stored_graph(spark: SparkSession, tables_dir: str, policy: str = "drop") ->
     return parse_and_store(read_lines(spark, tables_dir), f"{store}-parsed", f"{store}-{policy}", policy)
 
 
+def stored_joint_graph(spark: SparkSession, tables_dir: str) -> StoredGraph:
+    """The graph of the large wiki and the small ones beside it, read as one dump."""
+    names = ("page_lines", "outlying_pages")
+    key = "-".join(storage.fingerprint(spark, table_path(tables_dir, name)) for name in names)
+    lines = read_table(spark, tables_dir, names[0]).unionByName(read_table(spark, tables_dir, names[1]))
+    store = f"{store_root(spark)}/link-graph/{key}"
+    return parse_and_store(lines, f"{store}-parsed", f"{store}-drop")
+
+
 # ---------------------------------------------------------------- reading and parsing
 
 def read_page_dump_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,6 +118,18 @@ def dangling_vertices_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.dangling_vertices(stored_graph(spark, tables_dir).graph)
 
 
+def page_click_depth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks from the most linked page to every page of all wikis."""
+    graph = stored_joint_graph(spark, tables_dir).graph
+    return reach.click_depth(graph.edges, graph.vertices, reach.most_linked(graph.vertices))
+
+
+def link_graph_components_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of pages that links join, over all wikis."""
+    graph = stored_joint_graph(spark, tables_dir).graph
+    return reach.components(graph.edges, graph.vertices)
+
+
 def link_graph_vertex_ids_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     sg = stored_graph(spark, tables_dir)
     path = f"{scratch_dir(spark, 'vertex-ids')}/dictionary"

@@ -50,6 +50,7 @@ UNLABELED_PATCHES_SCHEMA = T.StructType([
 SCHEMAS = {
     "weather_obs": WEATHER_OBS_SCHEMA,
     "page_lines": PAGE_LINES_SCHEMA,
+    "outlying_pages": PAGE_LINES_SCHEMA,
     "graph_snapshot": GRAPH_SNAPSHOT_SCHEMA,
     "labeled_patches": LABELED_PATCHES_SCHEMA,
     "unlabeled_patches": UNLABELED_PATCHES_SCHEMA,

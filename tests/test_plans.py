@@ -48,6 +48,34 @@ def test_patch_views_are_one_arrow_pass_without_exchange(spark, data_root):
     assert not any(node in plan for node in PYTHON_NODES if node != "MapInArrow")
 
 
+def _shuffled_columns(node) -> list[list[str]]:
+    """The columns that each exchange of a finished plan moves; plans that filled kept
+    tables are not part of it."""
+    kind = node.getClass().getSimpleName()
+    inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "ResultQueryStageExec": "plan",
+             "TableCacheQueryStageExec": "plan"}.get(kind)
+    children = [getattr(node, inner)()] if inner else [node.children().apply(k) for k in range(node.children().size())]
+    found = [columns for child in children for columns in _shuffled_columns(child)]
+    if kind == "ShuffleExchangeExec":
+        found.append([node.output().apply(k).name() for k in range(node.output().size())])
+    return found
+
+
+def test_row_form_does_not_shuffle_the_matrix(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        matrix = spark.createDataFrame([(0, 1, 1.0), (1, 0, 0.5), (2, 0, 0.5)], "row long, col long, weight double")
+        vector = R._keep_partitioned(spark.createDataFrame([(k, 1 / 3) for k in range(3)], "id long, rank double"), parts, "id")
+        product = R.matvec_by_block(*R.row_blocks(matrix, parts), vector)
+        assert {(r.row, round(r.value, 9)) for r in product.collect()} == {
+            (0, round(1 / 3, 9)), (1, round(1 / 6, 9)), (2, round(1 / 6, 9))}
+        # Only the partial sums and the vector's entries, on their way to the bands, move.
+        assert sorted(_shuffled_columns(product._jdf.queryExecution().executedPlan())) == [["band", "col", "x"], ["row", "sum"]]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_pagerank_step_does_not_shuffle_edges(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
