@@ -12,7 +12,7 @@ of means, and sums are 64-bit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.parsing import parse_day_text, parse_int_text
@@ -175,6 +175,46 @@ def station_year_coverage(raw: DataFrame) -> DataFrame:
                     (F.col("both_days") / days_in_year).alias("coverage")))
 
 
+def monthly_anomalies(raw: DataFrame) -> DataFrame:
+    """Mean TMIN and TMAX per station and month, and how far they lie from the normal
+    of that calendar month, the mean of the station's readings in it over all years.
+
+    The feed is read once: normals add up the sums and counts of the months, of which
+    a station has one for each year.
+    """
+    readings = counted_readings(raw, need_day=True, keep=("obs_day",)).withColumn("month", F.substring("obs_day", 5, 2).cast("int"))
+    months = partial_sums(readings, by=("station", "year", "month"))
+    all_years = Window.partitionBy("station", "month")
+
+    def mean(element: str) -> Column:
+        return F.try_divide(F.col(f"{element}_sum").cast("double"), F.col(f"{element}_count"))
+
+    def normal(element: str) -> Column:
+        return F.try_divide(F.sum(f"{element}_sum").over(all_years).cast("double"), F.sum(f"{element}_count").over(all_years))
+    return months.select(
+        "station", F.col("year").cast("int").alias("year"), "month", mean("tmin").alias("mean_tmin"), mean("tmax").alias("mean_tmax"),
+        (mean("tmin") - normal("tmin")).alias("tmin_anomaly"), (mean("tmax") - normal("tmax")).alias("tmax_anomaly"))
+
+
+READING_KEY = ("station", "obs_date", "element", "obs_time")
+
+
+def accepted_readings(raw: DataFrame) -> DataFrame:
+    """Typed readings whose day and value parse and that failed no quality check."""
+    return (raw.where(F.col("q_flag").isNull())
+            .select("station", parse_day_text("obs_day").alias("obs_date"), "element", "obs_time",
+                    parse_int_text("value").alias("value"), "ingest_ts")
+            .where(F.col("obs_date").isNotNull() & F.col("value").isNotNull()))
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """One row for each reading: the value that arrived last, the highest of several
+    that arrived at once.  Taking the latest of earlier results and new rows gives
+    the same table as taking it of all rows."""
+    return (readings.groupBy(*READING_KEY).agg(F.max(F.struct("ingest_ts", "value")).alias("last"))
+            .select(*READING_KEY, "last.value", "last.ingest_ts"))
+
+
 def stations_per_year(raw: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate number of distinct reporting stations per year.
 

@@ -139,6 +139,13 @@ def parse_snapshot_lines(lines: DataFrame, column: str = "value") -> DataFrame:
                         .otherwise(rank_text.cast("double")).alias("rank"))
 
 
+def load_snapshot_text(spark: SparkSession, path: str) -> DataFrame:
+    """(vertex, links, out_degree, rank) of a graph saved as text, links in order: the
+    start of another ranking run."""
+    return read_snapshot_text(spark, path).select(
+        "vertex", F.sort_array("links").alias("links"), F.size("links").cast("long").alias("out_degree"), "rank")
+
+
 def read_snapshot_text(spark: SparkSession, path: str) -> DataFrame:
     """(vertex, links, rank) from text files of ``name⇥links:rank`` lines.
 

@@ -36,6 +36,20 @@ def observation_rejects_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return obs_io.observation_rejects(read_raw(spark, tables_dir))
 
 
+def current_readings_job(raw: DataFrame, table_path: str, known: DataFrame | None = None) -> DataFrame:
+    """Write the readings in force to a new table.  ``known`` is the table of an earlier
+    run; ``raw`` then needs only the rows that have come since, in any order."""
+    readings = climate.accepted_readings(raw)
+    if known is not None:
+        readings = readings.unionByName(known)
+    climate.latest_readings(readings).write.parquet(table_path)
+    return raw.sparkSession.read.parquet(table_path)
+
+
+def current_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_readings_job(read_raw(spark, tables_dir), f"{scratch_dir(spark, 'current-readings')}/table")
+
+
 # ---------------------------------------------------------------- station means
 
 def station_means_job(raw: DataFrame, report_path: str, table_path: str | None = None) -> DataFrame:
@@ -53,6 +67,10 @@ def station_means_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_means_job(read_raw(spark, tables_dir), f"{out}/report", f"{out}/table")
 
 
+def station_monthly_anomalies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.monthly_anomalies(read_raw(spark, tables_dir))
+
+
 def element_means_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.element_means(read_raw(spark, tables_dir))
 
@@ -319,3 +337,24 @@ FROM (SELECT station, year, obs_day, max((element = 'TMIN')::INTEGER) AS has_tmi
       GROUP BY station, year, obs_day)
 GROUP BY station, year
 """
+
+STATION_MONTHLY_ANOMALIES_SQL = f"""
+WITH temps AS (
+  SELECT station, year(day)::INTEGER AS year, month(day)::INTEGER AS month, v,
+         CASE WHEN element = 'TMIN' THEN v END AS tmin, CASE WHEN element = 'TMAX' THEN v END AS tmax
+  FROM (SELECT station, element, {_VALUE_SQL} AS v, {_DAY_SQL} AS day FROM weather_obs WHERE element IN ('TMIN', 'TMAX'))
+  WHERE v IS NOT NULL AND day IS NOT NULL),
+normals AS (SELECT station, month, avg(tmin) AS tmin, avg(tmax) AS tmax FROM temps GROUP BY station, month),
+months AS (SELECT station, year, month, avg(tmin) AS tmin, avg(tmax) AS tmax FROM temps GROUP BY station, year, month)
+SELECT station, year, month, m.tmin AS mean_tmin, m.tmax AS mean_tmax,
+       m.tmin - n.tmin AS tmin_anomaly, m.tmax - n.tmax AS tmax_anomaly
+FROM months m JOIN normals n USING (station, month)
+"""
+
+CURRENT_READINGS_SQL = f"""
+SELECT station, obs_date, element, obs_time, value, ingest_ts
+FROM (SELECT station, {_DAY_SQL} AS obs_date, element, obs_time, {_VALUE_SQL} AS value, ingest_ts
+      FROM weather_obs WHERE q_flag IS NULL)
+WHERE obs_date IS NOT NULL AND value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station, obs_date, element, obs_time ORDER BY ingest_ts DESC, value DESC) = 1
+"""

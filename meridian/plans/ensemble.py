@@ -214,6 +214,15 @@ def score_validation_patches_query(spark: SparkSession, tables_dir: str) -> Data
     return scored.select("patch_id", "label", "votes", "positives", "prediction")
 
 
+def patch_view_agreement_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per validation patch, the votes of the saved forests and how many equal that of
+    the first, which saw patches as they are; fails if no forests are saved."""
+    models = load_ensemble(spark, ensemble_dir(spark, tables_dir))
+    scored = E.score(models, validation_rows(read_labeled(spark, tables_dir)))
+    same = F.filter("votes", lambda vote: vote == F.element_at("votes", 1))
+    return scored.select("patch_id", "votes", F.size(same).alias("agreeing"))
+
+
 def predict_job(unlabeled: DataFrame, model_dir: str, out_dir: str) -> DataFrame:
     """Vote on every usable test patch with the saved forests.
 

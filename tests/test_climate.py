@@ -106,6 +106,8 @@ def test_approx_stations_within_tolerance(spark, data_root):
 
 
 CASES = [
+    ("station_monthly_anomalies", jobs.STATION_MONTHLY_ANOMALIES_SQL),
+    ("current_readings", jobs.CURRENT_READINGS_SQL),
     ("load_observations", jobs.TYPED_OBSERVATIONS_SQL),
     ("observation_rejects", jobs.OBSERVATION_REJECTS_SQL),
     ("station_means", jobs.STATION_MEANS_SQL),
@@ -168,3 +170,24 @@ def test_feed_reader_keeps_short_and_long_lines(spark, tmp_dir):
                     ("S2", "18890101", "TMAX", "60", "0800", "feed-2.csv")]
     got = {r.station: (r.mean_tmin, r.mean_tmax) for r in climate.station_means(raw).collect()}
     assert got == {"S1": (-5.0, 100.0), "S2": (None, 60.0)}
+
+
+def test_latest_correction_wins_in_any_order_and_split(spark, tmp_dir):
+    # Made-up corrections: a late rejected one, a tie, a repeat, a reading without a time.
+    day = [("1", "5", None, "0700"), ("2", "6", None, "0700"), ("3", "7", "X", "0700"), ("4", "x", None, "0700"),
+           ("1", "1", None, None), ("1", "3", None, None), ("1", "3", None, None), ("0", "9", None, None)]
+    rows = [("S", "20000101", "TMAX", value, None, q, None, time, "f", f"2020-01-01 00:00:0{second}")
+            for second, value, q, time in day]
+    schema = ", ".join(f"{f.name} string" for f in WEATHER_OBS_SCHEMA)
+    part = lambda some: spark.createDataFrame(some, schema).withColumn("ingest_ts", F.to_timestamp("ingest_ts"))
+    whole = jobs.current_readings_job(part(rows[::-1]), f"{tmp_dir}/whole")
+    assert {(r.obs_time, r.value) for r in whole.collect()} == {("0700", 6), (None, 3)}
+    for k in (1, 4, 6):
+        late = jobs.current_readings_job(part(rows[k:]), f"{tmp_dir}/late-{k}")
+        merged = jobs.current_readings_job(part(rows[:k]), f"{tmp_dir}/merged-{k}", known=late)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_a_month_seen_in_one_year_has_no_anomaly(raw):
+    got = {(r.station, r.year, r.month): (r.tmin_anomaly, r.tmax_anomaly) for r in climate.monthly_anomalies(raw).collect()}
+    assert got == {("S1", 1888, 1): (0.0, 150 - 120), ("S1", 1889, 1): (None, 60 - 120), ("S2", 1889, 1): (0.0, None)}

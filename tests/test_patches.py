@@ -149,9 +149,39 @@ def test_patch_text_is_read_in_file_order_over_many_splits(spark, tmp_dir):
     usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
-        read = patch_io.read_patch_text(spark, tmp_dir, (1, 2, 2))
+        read = patch_io.read_patch_text(spark, tmp_dir)
         rows = sorted(read.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
     assert [tuple(r) for r in rows] == [
         (k, [k, k + 0.5, 2.0, 3.0], k % 2 if k % 5 else None) for k in range(400)]
+
+
+def test_files_with_a_wrong_number_of_fields(spark, tmp_dir):
+    import os
+    # Made-up patches of four pixels; some lines have a field too many or too few.
+    folders = {
+        "training": ["1,2,3,4,1", "1,2,3,1", "1,2,3,4,5,1", "1,2,,4,0", "1,2,NaN,4,0", "", "5,6,7,8,0", "1,2,3,4,2", "1,2,3,4,"],
+        "validation": ["9,9,9,9,0.5", "0,0,0,0,0"],
+        "test": ["1,2,3,4", "1,2,3,4,?", "1,2,3,4,?,x", "1,2,3", "x,2,3,4,?"] + [f"{k},0,0,0,?" for k in range(300)]}
+    for folder, lines in folders.items():
+        os.makedirs(f"{tmp_dir}/in/{folder}")
+        for name, part in (("p-1", lines[:3]), ("p-2", lines[3:])):
+            with open(f"{tmp_dir}/in/{folder}/{name}", "w") as file:
+                file.writelines(line + "\n" for line in part)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = patch_io.import_patch_files(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", (1, 2, 2)).collect()
+        labeled = patch_io.read_patch_text(spark, f"{tmp_dir}/in/training").orderBy("patch_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    found = {(r.folder, r.line_no): (r.pixels, r.label) for r in rows}
+    assert found == {
+        ("training", 1): ([1, 2, 3, 4], 1), ("training", 7): ([5, 6, 7, 8], 0), ("validation", 2): ([0] * 4, 0),
+        **{("test", k): ([1, 2, 3, 4], None) for k in (1, 2, 3)}, **{("test", k + 6): ([k, 0, 0, 0], None) for k in range(300)}}
+    kept_out = spark.read.parquet(f"{tmp_dir}/out/usable=false")
+    assert {(r.folder, r.line_no): (r.reason, r.line) for r in kept_out.where("folder = 'training'").collect()} == {
+        ("training", k): (reason, folders["training"][k - 1]) for k, reason in
+        {2: "bad_length", 3: "bad_length", 4: "bad_pixel", 5: "bad_pixel", 6: "bad_length", 8: "bad_label", 9: "bad_label"}.items()}
+    assert [(len(r.pixels), r.label) for r in labeled[:3]] == [(4, 1), (3, 1), (5, 1)]
