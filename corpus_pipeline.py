@@ -17,15 +17,24 @@ from meridian.llm.common import read_table, stored
 from meridian.session import scratch_dir
 
 
+#: Of a document that keeps less than this share of its characters, only scraps are left.
+LEAST_LEFT = 0.2
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score under the toxicity threshold."""
     return toxicity.without_toxic(docs, read_table(spark, tables_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those left without a word go."""
-    cut = line_dedup.remove_similar_lines(docs)
-    left = cut.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Documents without lines that an earlier one has.
+
+    A document that consists of such lines but for scraps goes as a whole: it is a copy,
+    and the next stage could no longer tell from what is left.
+    """
+    cut = line_dedup.remove_similar_lines(docs.withColumn("_length", F.length("text")))
+    left = cut.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+                      & (F.length("text") >= LEAST_LEFT * F.col("_length")))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -272,11 +272,21 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: st
 
 
 def without_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest doc_id."""
-    stay = similar_documents(docs, n, percent).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_stay"))
-    if stay.count() > stay.distinct().count():  # rows that repeat an identifier
-        docs = docs.dropDuplicates(["doc_id"])
-    return docs.join(stay.distinct(), F.col("doc_id").eqNullSafe(F.col("_stay")), "left_semi")
+    """``docs`` with one document of each group: the one with the smallest doc_id.
+
+    Different texts stay even if they share a doc_id or have none.  Rows that repeat
+    both the doc_id and the text are one document.
+    """
+    tagged = docs.withColumn("_tag", F.xxhash64("doc_id", "text"))
+    groups = similar_documents(tagged, n, percent, doc_id="_tag").select(F.col("doc_id").alias("_tag"), "component_id")
+    stay = stored(groups.join(tagged.select("_tag", "doc_id").distinct(), "_tag").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_tag")).alias("first"), F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("_tag").alias("tags")).select("first._tag", (F.col("rows") > F.col("tags")).alias("repeated")),
+        f"{scratch_dir(docs.sparkSession, 'near-dedup')}/stay")
+    kept = tagged.join(stay.select("_tag"), "_tag", "left_semi")
+    if not stay.filter("repeated").isEmpty():
+        kept = kept.dropDuplicates(["_tag"])
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def similar_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ two pieces apart and is ruled out (minus infinity) otherwise.  That makes
 encoding a max-plus product of step matrices, which can be cut anywhere.  A long
 text is cut into chunks; each chunk is reduced to a transfer matrix from the
 piece that reaches over its beginning to the piece that reaches over its end, the
-matrices of a text are applied one after another, and every chunk then traces its
-own part of the path.
+matrices of neighbours are combined in rounds, and every chunk then traces its own
+part of the path.
 
 The result equals that of the model's own merge rules, for models of the merging
 (BPE) kind that keep texts as they are apart from marking spaces.
@@ -35,6 +35,8 @@ SPACE = "▁"
 CHUNK = 50_000
 #: Characters on either side of a chunk that a piece over its boundary may hold.
 MARGIN = 64
+#: Neighbouring chunks whose matrices are combined at once.
+FAN_IN = 16
 #: Distinct words whose pieces a worker remembers.
 REMEMBERED = 300_000
 _NEVER = float("inf")
@@ -381,24 +383,61 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(x.split()[0], kinds[x.split()[1]]) for x in schema.split(", ")])
 
 
-def _resolve(parts: pd.DataFrame) -> pd.DataFrame:
-    """For each chunk of one text, the state over its beginning and over its end on
-    the one path that ends with the text."""
+def _write(matrix: dict) -> str:
+    return ";".join(f"{a},{b}>" + " ".join(f"{c},{d}" for c, d in over) for (a, b), over in matrix.items() if over)
+
+
+def _read(text: str) -> dict:
+    state = lambda x: tuple(map(int, x.split(",")))
+    return {state(a): [state(b) for b in over.split()] for a, over in (line.split(">") for line in text.split(";"))}
+
+
+def _combined(parts: pd.DataFrame) -> pd.DataFrame:
+    """The matrix of neighbouring chunks together."""
     parts = parts.sort_values("chunk")
-    matrices = [{tuple(map(int, a.split(","))): [tuple(map(int, b.split(","))) for b in over.split()]
-                 for a, over in (line.split(">") for line in x.split(";"))} for x in parts["matrix"]]
-    reached = [{(0, -1)}]
-    for matrix in matrices:
+    return pd.DataFrame({"row": parts["row"][:1], "chunk": parts["group"][:1],
+                         "matrix": _write(functools.reduce(combine, map(_read, parts["matrix"])))})
+
+
+def _between_chunks(parts: pd.DataFrame) -> pd.DataFrame:
+    """For neighbouring chunks, the states over each one's beginning and end on the path
+    that leads from ``begin`` to ``end``, the states at either end of them all."""
+    parts = parts.sort_values("chunk")
+    matrices, state = list(map(_read, parts["matrix"])), tuple(map(int, parts["end"].iloc[0].split(",")))
+    reached = [{tuple(map(int, parts["begin"].iloc[0].split(",")))}]
+    for matrix in matrices[:-1]:
         reached.append({b for a in reached[-1] for b in matrix.get(a, ())})
-    state = next(x for x in sorted(reached[-1]) if x[0] == 0)
     states = [state]
-    for matrix, before in zip(matrices[::-1], reached[-2::-1]):
+    for matrix, before in zip(matrices[::-1], reached[::-1]):
         state = next(a for a in sorted(before) if state in matrix.get(a, ()))
         states.append(state)
-    states = states[::-1]
-    return pd.DataFrame({"row": parts["row"], "chunk": parts["chunk"], "reach": [a for a, _ in states[:-1]],
-                         "piece": [b for _, b in states[:-1]], "next_reach": [a for a, _ in states[1:]],
-                         "next_piece": [b for _, b in states[1:]]})
+    names = [f"{a},{b}" for a, b in states[::-1]]
+    return pd.DataFrame({"row": parts["row"], "chunk": parts["chunk"], "begin": names[:-1], "end": names[1:]})
+
+
+def boundary_states(matrices: DataFrame, folder: str) -> DataFrame:
+    """(row, chunk, begin, end): the states over both ends of every chunk on its text's path.
+
+    A scan in rounds: matrices of ``FAN_IN`` neighbours are combined until a text has one,
+    which tells its last state; then each round hands the states at both ends of a group
+    down to its members.  No task holds more than ``FAN_IN`` matrices of a text.
+    """
+    def grouped(members: DataFrame) -> DataFrame:
+        return members.withColumn("group", F.floor(F.col("chunk") / FAN_IN))
+    rounds = [stored(matrices, f"{folder}/matrices-0")]
+    while not rounds[-1].filter("chunk > 0").isEmpty():
+        rounds.append(stored(grouped(rounds[-1]).groupBy("row", "group").applyInPandas(
+            lambda parts: _combined(parts), "row long, chunk long, matrix string"), f"{folder}/matrices-{len(rounds)}"))
+
+    @F.udf("string")
+    def last(matrix):
+        return "{},{}".format(*min(b for b in _read(matrix)[0, -1] if b[0] == 0))
+    states = rounds.pop().select("row", "chunk", F.lit("0,-1").alias("begin"), last("matrix").alias("end"))
+    for members in reversed(rounds):
+        above = states.withColumnRenamed("chunk", "group")
+        states = grouped(members).join(above, ["row", "group"]).groupBy("row", "group").applyInPandas(
+            lambda parts: _between_chunks(parts), "row long, chunk long, begin string, end string")
+    return states
 
 
 def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text",
@@ -428,15 +467,13 @@ def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: st
     folder = scratch_dir(spark, "pieces")
     long_docs = docs.filter(long_text).withColumn("row", F.monotonically_increasing_id())
     chunks = stored(long_docs.select("row", "text").mapInArrow(_cut(chunk), _CHUNKS), f"{folder}/chunks")
-    names = stored(long_docs.select("row", "doc_id"), f"{folder}/rows")
+    names = stored(long_docs.select("row", "doc_id", F.contains("text", F.lit(SPACE)).alias("marked")), f"{folder}/rows")
 
     def matrices(batches):
         words = loaded(vocabulary.value)
         for batch in batches:
-            out = []
-            for text, start, size in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4))):
-                found = transfer(words, text, start, start + size)
-                out.append(";".join(f"{a},{b}>" + " ".join(f"{c},{d}" for c, d in over) for (a, b), over in found.items() if over))
+            out = [_write(transfer(words, text, start, start + size))
+                   for text, start, size in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out)], ["row", "chunk", "matrix"])
 
     def trace(batches):
@@ -444,20 +481,20 @@ def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: st
         for batch in batches:
             ids, same = [], []
             for x in batch.to_pylist():
-                end = x["start"] + x["size"] + x["next_reach"]
-                begin = x["start"] + x["reach"]
-                found = words.between(x["text"], begin, x["piece"], end, x["next_piece"])
+                (reach, piece), (next_reach, next_piece) = (map(int, x[side].split(",")) for side in ("begin", "end"))
+                begin, end = x["start"] + reach, x["start"] + x["size"] + next_reach
+                found = words.between(x["text"], begin, piece, end, next_piece)
                 ids.append(found)
                 same.append(b"".join(map(words.decoded.__getitem__, found)) == x["text"][begin:end].replace(SPACE, " ").encode())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32())), pa.array(same)],
                                              ["row", "chunk", "ids", "same"])
-    paths = chunks.mapInArrow(matrices, "row long, chunk long, matrix string").groupBy("row").applyInPandas(
-        _resolve, "row long, chunk long, reach long, piece long, next_reach long, next_piece long")
+    paths = boundary_states(chunks.mapInArrow(matrices, "row long, chunk long, matrix string"), folder)
     traced = chunks.join(paths, ["row", "chunk"]).mapInArrow(trace, "row long, chunk long, ids array<int>, same boolean")
     whole = traced.groupBy("row").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda x: x["ids"])).alias("token_ids"),
         F.min("same").alias("round_trip"))
-    return encoded.unionByName(whole.join(names, "row").select("doc_id", "token_ids", "round_trip"))
+    return encoded.unionByName(whole.join(names, "row").select(
+        "doc_id", "token_ids", (F.col("round_trip") & ~F.col("marked")).alias("round_trip")))
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:

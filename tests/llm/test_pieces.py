@@ -40,14 +40,16 @@ def test_transfer_matrices_combine_in_any_order(model):
     assert left == right and left[0, -1]
 
 
-def test_long_texts_are_encoded_in_chunks(spark, model, library):
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_long_texts_are_encoded_in_chunks(spark, model, library, monkeypatch, fan_in):
+    monkeypatch.setattr(pieces, "FAN_IN", fan_in)
     rng = random.Random(2)
-    texts = ["".join(rng.choice(PARTS) for _ in range(n)) for n in (0, 3, 30, 90, 300)] + ["thein" * 60, None, "x"]
+    texts = ["".join(rng.choice(PARTS) for _ in range(n)) for n in (0, 3, 30, 90, 300)] + ["thein" * 60, None, "x", "the▁mark " * 20, "▁"]
     found = pieces.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model, chunk=37).collect()
     assert len(found) == len(texts)
     for r in found:
         text = texts[r.doc_id]
-        assert r.round_trip
+        assert r.round_trip == ("▁" not in (text or ""))
         assert r.token_ids == (None if text is None else library.encode(text)), text
 
 
