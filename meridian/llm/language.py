@@ -8,7 +8,6 @@ through time on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ FIT_WINDOWS = 12
 BATCH_WINDOWS = 2_048
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _bounded(x: np.ndarray) -> np.ndarray:
@@ -188,7 +186,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     def predict(batches):
         for part in blocks(batches):
             texts = [t or "" for t in part.column(1).to_pylist()]
-            found = np.array([network is not None and _LETTER.search(t) is not None for t in texts], dtype=bool)
+            found = np.array([network is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool)
             langs, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
             if found.any():
                 p = network.probabilities([t.encode() for t, ok in zip(texts, found) if ok])

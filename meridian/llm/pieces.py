@@ -267,8 +267,10 @@ class Vocabulary:
 
     def between(self, text: str, begin: int, last: int, end: int, final: int) -> list[int]:
         """Pieces of the path from ``begin``, after piece ``last``, to ``end``, where
-        piece ``final`` ends."""
-        came, _ = self.paths(text, begin, last, end)
+        piece ``final`` ends; before a new word any piece may."""
+        came, over = self.paths(text, begin, last, end)
+        if word_begins(text, end):
+            final = next(piece for at, piece in over if at == end)
         space, out = self.pieces.get(SPACE), []
         for piece, same in groupby(self.trace(text, came, (end, final))):
             same = list(same)
@@ -333,10 +335,18 @@ def split_words(text: str) -> list[str]:
     return (SPACE + text.replace(" ", " " + SPACE)).replace("\n", " \n ").split(" ")
 
 
+def word_begins(text: str, at: int) -> bool:
+    """Whether a word begins at a position within a text: no piece reaches over it, and
+    what comes after does not depend on what came before."""
+    return 0 < at < len(text) and text[at] == SPACE != text[at - 1]
+
+
 def _states(vocabulary: Vocabulary, text: str, at: int) -> list[tuple[int, int]]:
     """(end, piece) of everything that may reach over position ``at`` of a text."""
     if at <= 0:
         return [(0, -1)]
+    if word_begins(text, at):
+        return [(at, -1)]
     found = {(at, -1)}
     for i in range(max(0, at - vocabulary.longest), at):
         found |= {(j, piece) for j, piece in vocabulary._steps(text, i, -1) if j >= at}
@@ -347,8 +357,10 @@ def transfer(vocabulary: Vocabulary, text: str, start: int, end: int) -> dict[tu
     """The transfer matrix of the chunk [start, end) of ``text``: from each state over
     its beginning, the states over its end that a path leads to.  A state is how far
     the piece reaches over the boundary, and the piece."""
-    return {(i - start, piece): [(j - end, following) for j, following in vocabulary.paths(text, i, piece, end)[1]]
-            for i, piece in _states(vocabulary, text, start)}
+    over = {(i - start, piece): vocabulary.paths(text, i, piece, end)[1] for i, piece in _states(vocabulary, text, start)}
+    if word_begins(text, end):
+        return {a: [(0, -1)] if reached else [] for a, reached in over.items()}
+    return {a: [(j - end, following) for j, following in reached] for a, reached in over.items()}
 
 
 def combine(first: dict, second: dict) -> dict:
@@ -368,6 +380,7 @@ def _cut(chunk: int):
                 cuts = [0]
                 while cuts[-1] < len(marked):
                     at = cuts[-1] + chunk
+                    at = max(at, marked.find(SPACE, at, at + MARGIN))  # few states meet where a word begins
                     while marked[at - 1:at + 1] == SPACE * 2:  # a run of spaces stays together
                         at += 1
                     cuts.append(min(at, len(marked)))

@@ -171,6 +171,6 @@ def converted_archives(spark: SparkSession, arc_path: str, key_header: str) -> D
     arc_to_warc(read_arc(spark, arc_path), number(), folder)
     records = read_warc(spark, folder, ["record_id", "record_type", "refers_to", "url", "payload_digest", "payload_bytes",
                                         "http_header"]).withColumn("key", number())
-    named = records.filter("record_type = 'response'").select(F.col("record_id").alias("_id"), F.col("key").alias("_key"))
+    named = records.filter("record_type = 'response'").select(F.col("record_id").alias("_id"), F.col("key").alias("_key")).distinct()
     return records.join(named, F.col("refers_to") == F.col("_id"), "left").select(
         "key", "url", "payload_bytes", "payload_digest", "record_type", F.col("_key").alias("refers_to"))
