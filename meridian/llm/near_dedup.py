@@ -14,12 +14,17 @@ and linked documents form a group.  No pair is missed:
 
 Inside a tile a set that has been reached is compared with unreached ones only:
 one path between two documents is enough to put them into a group, so a group of
-copies costs about as many comparisons as it has members.  Groups larger than a
-tile are split into pairs of tiles, so no task holds an unbounded group.
+copies costs about as many comparisons as it has members.  No task holds an
+unbounded group: a group larger than a tile is compared tile by tile, with a few of
+its members in every tile to join what is similar across tiles.  Only members that
+are still apart then meet in pairs of tiles, so a large group of near copies is dealt
+about twice, not once for every tile.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +39,8 @@ from meridian.session import scratch_dir
 TILE = 4_000
 #: Bytes of text that a task holds from one side of a pair of tiles, or one text if that is longer.
 TILE_BYTES = 32_000_000
+#: Of a group larger than a tile, this part of a tile is dealt to all its tiles.
+IN_ALL_TILES = 1 / 8
 #: How many n-grams count as common at most.  Their order affects speed, not results.
 MAX_COMMON = 200_000
 #: Stands for a null doc_id inside the operator.
@@ -138,20 +145,61 @@ class Tile:
         return links
 
 
-def _tiles(members: DataFrame, group: str, key: str, size: str | None = None) -> DataFrame:
-    """Deal the members of each group with more than one to tasks: all to one, or
-    for a group larger than a tile, in members or in bytes by the column ``size``,
-    to every pair of its tiles."""
-    parts = F.ceil(F.count(F.lit(1)) / TILE)
-    if size:  # more tiles than members would only repeat work
-        parts = F.least(F.greatest(parts, F.ceil(F.sum(size) / TILE_BYTES)), F.count(F.lit(1)))
-    counts = members.groupBy(F.col(group).alias("_group")).agg(
-        parts.cast("int").alias("_parts"), F.count(F.lit(1)).alias("_members")).filter("_members > 1")
-    own = F.pmod(F.hash(key), F.col("_parts"))
-    return (members.join(counts, F.col(group) == F.col("_group"))
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-            .withColumn("tile", F.xxhash64(group, F.least(own, "_other"), F.greatest(own, "_other")))
-            .drop("_group", "_members", "_parts", "_other"))
+def _parts(members: F.Column, size: F.Column) -> F.Column:
+    """Tiles for so many members with so many bytes; more tiles than members would only repeat work."""
+    return F.least(F.greatest(F.ceil(members / TILE), F.ceil(size / TILE_BYTES)), members).cast("int")
+
+
+def _group_parts(members: DataFrame) -> DataFrame:
+    """(group, parts) for every group with more than one of the ``members`` (group, set_key, bytes)."""
+    return members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("size")).filter("n > 1").select(
+        "group", _parts(F.col("n"), F.col("size")).alias("parts"))
+
+
+def _tiles(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """(tile, set_key): every member in one tile of its group, a few in all of them."""
+    own = F.pmod(F.hash("set_key"), "parts")
+    in_all = F.pmod(F.hash("set_key", F.lit(1)), F.ceil(F.col("parts") / IN_ALL_TILES)) == 0
+    return members.join(parts, "group").select(
+        "group", "set_key", F.explode(F.when((F.col("parts") > 1) & in_all, F.sequence(F.lit(0), F.col("parts") - 1))
+                                      .otherwise(F.array(own))).alias("part")).select(
+        F.xxhash64("group", "part").alias("tile"), "set_key")
+
+
+def _tile_pairs(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """(tile, set_key) in which all members of a group meet that are not yet ``joined`` (node, component).
+
+    A component larger than a tile has tiles of its own, which never meet each other;
+    all smaller ones share the group's mixed tiles.
+    """
+    placed = members.join(joined.toDF("set_key", "joined"), "set_key", "left").withColumn("joined", F.coalesce("joined", "set_key"))
+    pieces = placed.groupBy("group", "joined").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("size"))
+    runs = pieces.groupBy("group", F.when(_parts(F.col("n"), F.col("size")) > 1, F.col("joined")).alias("piece")).agg(
+        _parts(F.sum("n"), F.sum("size")).alias("parts")).groupBy("group").agg(
+        F.collect_list(F.struct("piece", "parts")).alias("runs")).filter("size(runs) > 1 OR runs[0].piece IS NULL")
+    own = F.when(F.exists("runs", lambda x: x.piece == F.col("joined")), F.col("joined"))
+    dealt = placed.join(runs, "group").withColumn("own", own).withColumn(
+        "part", F.pmod(F.hash("set_key"), F.filter("runs", lambda x: x.piece.eqNullSafe(F.col("own")))[0].parts))
+    met = dealt.select("group", "set_key", F.xxhash64("own", "part").alias("here"), F.explode(
+        F.filter("runs", lambda x: F.col("own").isNull() | ~x.piece.eqNullSafe(F.col("own")))).alias("run")).select(
+        "group", "set_key", "here", "run", F.explode(F.sequence(F.lit(0), F.col("run.parts") - 1)).alias("other")).withColumn(
+        "there", F.xxhash64("run.piece", "other"))
+    return met.select(F.xxhash64("group", F.least("here", "there"), F.greatest("here", "there")).alias("tile"), "set_key")
+
+
+def _joined(members: DataFrame, compare: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """(node, component) of the ``members`` (group, set_key, bytes) that links within groups connect.
+
+    ``compare`` finds the links (a, b) inside tiles (tile, set_key).
+    """
+    parts = stored(_group_parts(members), f"{folder}/parts")
+    joined = connected_components(compare(_tiles(members, parts)), f"{folder}/tiles")
+    large = parts.filter("parts > 1").select("group")
+    if large.isEmpty():
+        return joined
+    joined = stored(joined, f"{folder}/joined")
+    links = compare(_tile_pairs(members.join(large, "group"), joined))
+    return connected_components(joined.toDF("a", "b").unionByName(links), f"{folder}/pairs")
 
 
 def _by_tile(batches):
@@ -244,20 +292,19 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: st
         for tile in _by_tile(batches):
             bitmaps = [np.frombuffer(b, np.uint64) for b in tile["bitmap"].to_pylist()]
             yield _links(tile, Tile(tile["n"].to_numpy(), bitmaps, percent).forest())
-    met = _tiles(sets.select("set_key", F.explode("firsts").alias("gram")), "gram", "set_key").select("tile", "set_key")
-    candidates = connected_components(
-        met.join(sets.select("set_key", "n", "bitmap"), "set_key").repartition("tile").sortWithinPartitions("tile", "n")
-        .mapInArrow(loose, "a long, b long"), f"{folder}/loose")
+    candidates = _joined(
+        sets.select(F.explode("firsts").alias("group"), "set_key", F.lit(0).alias("bytes")),
+        lambda dealt: dealt.join(sets.select("set_key", "n", "bitmap"), "set_key").repartition("tile")
+        .sortWithinPartitions("tile", "n").mapInArrow(loose, "a long, b long"), f"{folder}/loose")
 
     def exact(batches):
         for tile in _by_tile(batches):
             grams = _tile_sets(tile, n)
             yield _links(tile, Tile(np.array([len(x) for x in grams]), [_bitmap(x) for x in grams], percent, grams).forest())
-    sized = candidates.withColumnRenamed("node", "set_key").join(sets.select("set_key", "bytes"), "set_key")
-    dealt = _tiles(sized, "component", "set_key", "bytes").select("tile", "set_key")
-    texts = dealt.join(sets.select("set_key", "doc_id", "text_key", "n"), "set_key").join(docs, ["doc_id", "text_key"])
-    groups = connected_components(
-        texts.select("tile", "n", "set_key", "text").repartition("tile").sortWithinPartitions("tile", "n")
+    groups = _joined(
+        candidates.toDF("set_key", "group").join(sets.select("set_key", "bytes"), "set_key"),
+        lambda dealt: dealt.join(sets.select("set_key", "doc_id", "text_key", "n"), "set_key").join(docs, ["doc_id", "text_key"])
+        .select("tile", "n", "set_key", "text").repartition("tile").sortWithinPartitions("tile", "n")
         .mapInArrow(exact, "a long, b long"), f"{folder}/exact")
 
     placed = sets.select("set_key", "doc_id").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(

@@ -58,11 +58,36 @@ def test_groups_larger_than_a_tile(spark, monkeypatch):
 def test_groups_with_more_text_than_a_tile(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "TILE_BYTES", 3_000)
     _check(spark, _copies(3), 5, 80)
-    members = spark.createDataFrame([(1, k, 1_000) for k in range(12)], "component long, set_key long, bytes long")
-    held = near_dedup._tiles(members, "component", "set_key", "bytes").groupBy("tile").count().collect()
+    members = spark.createDataFrame([(1, k, 1_000) for k in range(12)], "group long, set_key long, bytes long")
+    held = near_dedup._tiles(members, near_dedup._group_parts(members)).groupBy("tile").count().collect()
     assert len(held) > 1 and max(r["count"] for r in held) < 12
 
 
+def test_large_groups_of_copies_are_dealt_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 20)
+    members = spark.range(2_000).selectExpr("1L AS group", "id AS set_key", "0L AS bytes")
+    parts = near_dedup._group_parts(members)
+    assert near_dedup._tiles(members, parts).count() < 1.5 * 2_000
+    # All but five are joined: the five must meet everyone and each other, and nobody else needs to meet.
+    joined = spark.range(5, 2_000).selectExpr("id AS node", "5L AS component")
+    pairs = near_dedup._tile_pairs(members, joined)
+    assert pairs.count() < 1.5 * 2_000
+    met = pairs.join(pairs.filter("set_key < 5").toDF("tile", "apart"), "tile").select("set_key", "apart").distinct()
+    assert met.count() == 5 * 2_000
+    assert near_dedup._tile_pairs(members, spark.range(2_000).selectExpr("id AS node", "5L AS component")).count() == 0
+
+
+def test_members_apart_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 7)
+    members = spark.range(60).selectExpr("1L AS group", "id AS set_key", "0L AS bytes")
+    # Two components larger than a tile, one smaller, and single members.
+    joined = spark.range(45).selectExpr("id AS node", "CASE WHEN id < 20 THEN 0L WHEN id < 40 THEN 20L ELSE 40L END AS component")
+    pairs = near_dedup._tile_pairs(members, joined)
+    met = {tuple(r) for r in pairs.join(pairs.toDF("tile", "other"), "tile").select("set_key", "other").distinct().collect()}
+    of = {r.node: r.component for r in joined.collect()}
+    assert {(a, b) for a in range(60) for b in range(60) if of.get(a, a) != of.get(b, b)} <= met
+
+
 def test_odd_table(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
     found = near_dedup.similar_documents(docs, 4, 85).collect()
