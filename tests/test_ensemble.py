@@ -1,6 +1,8 @@
 """Forest ensemble: learns a learnable label, saves and reloads with equal
 predictions, and a restarted training run skips saved models."""
 
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,33 @@ def test_ensemble_beats_majority_and_reloads(spark, labeled, tmp_dir):
     assert first == again and all(len(v) == 8 for v in first.values())
 
 
+@pytest.fixture(scope="module")
+def flawed(spark, labeled):
+    # Made-up flaws: a missing pixel, no pixels at all, and one pixel too few.
+    pixels = [None] + [1.0] * (SHAPE_PIXELS - 1), None, [1.0] * (SHAPE_PIXELS - 1)
+    rows = [(k * 10 + i, subset, p, 1) for k, subset in enumerate(("training", "validation")) for i, p in enumerate(pixels)]
+    return labeled.unionByName(spark.createDataFrame(rows, labeled.schema))
+
+
+@pytest.fixture(scope="module")
+def flawed_tables(spark, flawed):
+    folder = tempfile.mkdtemp(prefix="run-test-")
+    flawed.repartition(1).write.parquet(f"{folder}/labeled_patches.parquet")
+    (flawed.repartition(1).select("patch_id", "pixels", F.lit("?").alias("extra"))
+     .write.parquet(f"{folder}/unlabeled_patches.parquet"))
+    return folder
+
+
+@pytest.fixture()
+def small_forests(monkeypatch):
+    monkeypatch.setattr(E, "FOREST_PARAMS", {**E.FOREST_PARAMS, **SMALL_FOREST})
+
+
+def test_training_passes_over_flawed_patches(spark, flawed_tables, small_forests):
+    metrics = jobs.train_patch_ensemble_query(spark, flawed_tables).collect()
+    assert len(metrics) == 8 and {r.rows for r in metrics} == {30}
+
+
 def test_restart_trains_only_missing_models(spark, labeled, tmp_dir):
     model_dir = f"{tmp_dir}/models"
     views = P.REFERENCE_VIEWS
