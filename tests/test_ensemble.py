@@ -130,3 +130,8 @@ def test_prediction_trains_nothing_and_writes_labels_in_order(spark, labeled, tm
 def test_prediction_fails_without_saved_forests(spark, tmp_dir):
     with pytest.raises(FileNotFoundError):
         jobs.load_ensemble(spark, f"{tmp_dir}/none")
+
+
+def test_reference_views_pass_over_flawed_patches(spark, flawed_tables, small_forests):
+    metrics = jobs.train_patch_ensemble_reference_views_query(spark, flawed_tables).collect()
+    assert len(metrics) == 8 and {r.rows for r in metrics} == {30}
