@@ -135,3 +135,9 @@ def test_prediction_fails_without_saved_forests(spark, tmp_dir):
 def test_reference_views_pass_over_flawed_patches(spark, flawed_tables, small_forests):
     metrics = jobs.train_patch_ensemble_reference_views_query(spark, flawed_tables).collect()
     assert len(metrics) == 8 and {r.rows for r in metrics} == {30}
+
+
+def test_view_agreement_passes_over_flawed_patches(spark, flawed_tables, small_forests):
+    jobs.trained_ensemble(spark, flawed_tables)
+    found = jobs.patch_view_agreement_query(spark, flawed_tables).where(F.size("votes") == 8).collect()
+    assert len(found) == 30 and all(r.agreeing == r.votes.count(r.votes[0]) for r in found)
