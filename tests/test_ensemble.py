@@ -141,3 +141,9 @@ def test_view_agreement_passes_over_flawed_patches(spark, flawed_tables, small_f
     jobs.trained_ensemble(spark, flawed_tables)
     found = jobs.patch_view_agreement_query(spark, flawed_tables).where(F.size("votes") == 8).collect()
     assert len(found) == 30 and all(r.agreeing == r.votes.count(r.votes[0]) for r in found)
+
+
+def test_validation_scores_pass_over_flawed_patches(spark, flawed_tables, small_forests):
+    jobs.trained_ensemble(spark, flawed_tables)
+    found = jobs.score_validation_patches_query(spark, flawed_tables).where("prediction in (0, 1)").collect()
+    assert len(found) == 30 and all(r.positives == sum(r.votes) for r in found)
