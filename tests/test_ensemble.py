@@ -147,3 +147,8 @@ def test_validation_scores_pass_over_flawed_patches(spark, flawed_tables, small_
     jobs.trained_ensemble(spark, flawed_tables)
     found = jobs.score_validation_patches_query(spark, flawed_tables).where("prediction in (0, 1)").collect()
     assert len(found) == 30 and all(r.positives == sum(r.votes) for r in found)
+
+
+def test_predicted_labels_pass_over_flawed_patches(spark, flawed_tables, small_forests):
+    jobs.trained_ensemble(spark, flawed_tables)
+    assert jobs.predict_patch_labels_query(spark, flawed_tables).where("prediction in (0, 1)").count() == 90
