@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meridian.operators import ensemble as E
 from meridian.operators import patches as P
 from meridian.plans import ensemble as jobs
+from meridian.plans import streams
 from meridian.sources import storage
 
 SHAPE_PIXELS = 3087
@@ -152,3 +153,8 @@ def test_validation_scores_pass_over_flawed_patches(spark, flawed_tables, small_
 def test_predicted_labels_pass_over_flawed_patches(spark, flawed_tables, small_forests):
     jobs.trained_ensemble(spark, flawed_tables)
     assert jobs.predict_patch_labels_query(spark, flawed_tables).where("prediction in (0, 1)").count() == 90
+
+
+def test_streamed_labels_pass_over_flawed_patches(spark, flawed_tables, small_forests):
+    jobs.trained_ensemble(spark, flawed_tables)
+    assert streams.stream_predict_patch_labels_query(spark, flawed_tables).where("prediction in (0, 1)").count() == 90
