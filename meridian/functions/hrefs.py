@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CONTAINER_TAG = "div"
 CONTAINER_ID = "bodycontent"
+# Pages whose hrefs a worker gathers before it hands them on.
+PAGES_AT_ONCE = 500
 
 
 def scan_anchors(html: str, container_tag: str = CONTAINER_TAG,
@@ -70,12 +72,17 @@ HREF_BATCH_SCHEMA = "line_id long, page string, hrefs array<string>, well_formed
 
 
 def anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: (line_id, page, html) batches to (line_id, page, hrefs, well_formed)."""
-    for batch in batches:
-        htmls = batch.column("html").to_pylist()
-        found = [scan_anchors(h) if h is not None else ([], False) for h in htmls]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("line_id"), batch.column("page"),
-             pa.array([f[0] for f in found], type=pa.list_(pa.string())),
-             pa.array([f[1] for f in found], type=pa.bool_())],
-            names=["line_id", "page", "hrefs", "well_formed"])
+    """``mapInArrow`` body: (line_id, page, html) batches to (line_id, page, hrefs, well_formed).
+
+    Beside its Arrow batch a worker holds the html of one page and the hrefs of
+    ``PAGES_AT_ONCE``, however many pages a batch has.
+    """
+    for whole in batches:
+        for first in range(0, whole.num_rows, PAGES_AT_ONCE):
+            batch = whole.slice(first, PAGES_AT_ONCE)
+            found = [scan_anchors(h.as_py()) if h.is_valid else ([], False) for h in batch.column("html")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("line_id"), batch.column("page"),
+                 pa.array([f[0] for f in found], type=pa.list_(pa.string())),
+                 pa.array([f[1] for f in found], type=pa.bool_())],
+                names=["line_id", "page", "hrefs", "well_formed"])

@@ -1,8 +1,11 @@
 """Page dump reading, href extraction and the link graph, on made-up dump lines."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
-from meridian.functions.hrefs import scan_anchors
+from meridian.functions.hrefs import anchor_batches, scan_anchors
 from meridian.operators import links as L
 from meridian.sources import pages as page_io
 
@@ -109,3 +112,17 @@ def test_href_text_stays_raw_unless_every_percent_sign_has_two_digits(spark):
     cases = {"100%+cotton": "100%+cotton", "a%2Cb+c": "a,b c", "%-1x": "%-1x", "50%": "50%", "%C3%A9": "é"}
     df = spark.createDataFrame([(x,) for x in cases], "t string")
     assert {r.t: r.d for r in df.select("t", url_decode_or_raw("t").alias("d")).collect()} == cases
+
+
+def test_pages_of_a_batch_are_parsed_one_at_a_time():
+    # Made-up pages of 20 kB each.
+    html = [f"<div id='bodyContent'><a href='./{k}.html'/>{'x' * 20_000}</div>" for k in range(1_200)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1_201)), pa.array(["p"] * 1_201), pa.array(html)], names=["line_id", "page", "html"])
+    del html
+    tracemalloc.start()
+    found = [row for part in anchor_batches([batch]) for row in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [r["line_id"] for r in found] == list(range(1_201))
+    assert found[7]["hrefs"] == ["./7.html"] and not found[-1]["well_formed"]
+    assert peak < 5_000_000
