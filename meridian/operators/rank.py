@@ -14,6 +14,11 @@ table, which is partitioned by vertex, so every vertex keeps its row.  D is a
 scalar computed from the materialised vector.  Each step's vector is written
 before the next starts, which both cuts the lineage and lets a stopped run
 resume from its last whole step.
+
+Ranking to convergence would take up to 140 steps for a change of 1e-10, as groups of
+pages that link only among themselves hand their rank round.  After every
+``CYCLE`` steps the vector is therefore replaced by the mix of the last ones whose
+change is smallest (reduced rank extrapolation), from which the steps go on.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -31,6 +37,9 @@ from meridian.sources import storage
 DAMPING = 0.85
 ITERATIONS = 10
 
+# Steps between two mixes of a ranking to convergence.
+CYCLE = 6
+
 # The row form cuts the matrix into this many bands of rows.
 ROW_BANDS = 64
 
@@ -44,7 +53,7 @@ def _materialize(df: DataFrame, path: str | None) -> DataFrame:
 
 
 def _materialize_vector(df: DataFrame, path: str | None, key: str) -> tuple[DataFrame, float, float]:
-    """Materialise a rank vector (key, out_degree, rank[, prev_rank]) and, in
+    """Materialise a rank vector (key, out_degree, rank[, prev_rank, past]) and, in
     the same pass, measure its dangling mass and its L1 change from
     ``prev_rank`` — observed metrics ride along the write, so a step costs one
     job, not three."""
@@ -55,12 +64,17 @@ def _materialize_vector(df: DataFrame, path: str | None, key: str) -> tuple[Data
         obs,
         F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
         change.alias("change"))
-    out = _materialize(observed.select(key, "out_degree", "rank"), path)
+    out = _materialize(observed.select(key, "out_degree", "rank", *_past(df)), path)
     metrics = obs.get
     return out, float(metrics["dangling"] or 0.0), (float(metrics["change"]) if metrics["change"] is not None
                                                      else float("inf"))
 
 
+def _past(ranks: DataFrame) -> list[str]:
+    """The column with each vertex's ranks before the current one, if they are kept."""
+    return [c for c in ranks.columns if c == "past"]
+
+
 def _scalar(df: DataFrame, expr) -> float:
     value = df.agg(expr.alias("x")).first()["x"]
     return float(value) if value is not None else 0.0
@@ -81,14 +95,35 @@ def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
 def pagerank_step(edges: DataFrame, ranks: DataFrame, n: int, dangling: float,
                   damping: float = DAMPING) -> DataFrame:
     """One step from ``ranks`` (vertex, out_degree, rank) to the next vector,
-    with the previous rank kept as ``prev_rank``."""
+    with the previous rank kept as ``prev_rank`` and added to ``past``, if there is one."""
     inflow = contributions(edges, ranks).groupBy("dst").agg(F.sum("contribution").alias("inflow"))
     base = (1.0 - damping) / n + damping * dangling / n
-    return (ranks.select("vertex", "out_degree", F.col("rank").alias("prev_rank"))
+    past = [F.array_append(c, F.col("rank")).alias(c) for c in _past(ranks)]
+    return (ranks.select("vertex", "out_degree", F.col("rank").alias("prev_rank"), *past)
             .join(inflow, F.col("vertex") == F.col("dst"), "left")
             .select("vertex", "out_degree",
                     (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-                    "prev_rank"))
+                    "prev_rank", *_past(ranks)))
+
+
+def _with_past(ranks: DataFrame) -> DataFrame:
+    return ranks.select("vertex", "out_degree", "rank", F.array().cast("array<double>").alias("past"))
+
+
+def mix_weights(ranks: DataFrame, steps: int) -> list[float]:
+    """Weights, with sum 1, of the vectors after each of the last ``steps`` steps for
+    which the mix of the steps' changes has the least sum of squares.
+
+    Only the products of the changes, summed over all vertices, reach the driver.
+    """
+    x = [F.col("past")[k] for k in range(steps)] + [F.col("rank")]
+    change = [b - a for a, b in zip(x, x[1:])]
+    sums = ranks.agg(*[F.sum(change[i] * change[j]).alias(f"{i}-{j}") for i in range(steps) for j in range(i + 1)]).first()
+    products = np.array([[sums[f"{max(i, j)}-{min(i, j)}"] for j in range(steps)] for i in range(steps)])
+    size = np.sqrt(np.diag(products))
+    # The small addend keeps changes that hardly differ from cancelling out.
+    weights = np.linalg.solve(products / np.outer(size, size) + 1e-13 * np.eye(steps), 1 / size) / size
+    return (weights / weights.sum()).tolist()
 
 
 def _keep_partitioned(df: DataFrame, partitions: int, *keys: str | Column) -> DataFrame:
@@ -106,9 +141,9 @@ def _prepare(edges: DataFrame, vertices: DataFrame, partitions: int) -> tuple[Da
     return _keep_partitioned(edges.select("src", "dst"), partitions, "src"), vertices.select("vertex", "out_degree")
 
 
-def _ranking_key(edges: DataFrame, vertices: DataFrame, initial: DataFrame | None, damping: float) -> str:
+def _ranking_key(edges: DataFrame, vertices: DataFrame, initial: DataFrame | None, damping: float, mixed: bool) -> str:
     """A short key for what a ranking depends on, whatever the order of its rows."""
-    parts = [repr(damping)]
+    parts = [repr(damping), *(["mixed"] if mixed else [])]
     for df in (edges, vertices, initial):
         if df is not None:
             row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
@@ -125,7 +160,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS
     ``vertices`` has (vertex, out_degree); ``edges`` (src, dst) distinct.
     ``initial`` (vertex, rank) gives a starting vector; NULL or missing ranks
     start at 1/N.  With ``tolerance`` the loop runs until the L1 change of a
-    step falls below it, else exactly
+    step falls below it, mixing the last vectors after every ``CYCLE`` steps, else exactly
     ``iterations`` steps; not getting there in ``max_iterations`` is an error.
     Step k's vector is written to ``work_dir/ranks/<key>/v=k``, where the key
     stands for the graph, the damping and the starting vector.  A rerun with the
@@ -142,7 +177,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS
         return spark.createDataFrame([], "vertex string, rank double")
     e, v = _prepare(edges, vertices, parts)
 
-    ranks_root = f"{work_dir}/ranks/{_ranking_key(e, v, initial, damping)}"
+    ranks_root = f"{work_dir}/ranks/{_ranking_key(e, v, initial, damping, tolerance is not None)}"
     done = storage.latest_version(spark, ranks_root, "", at_most=None if tolerance is not None else iterations)
     if done is not None and tolerance is not None:
         # The last step is repeated: it may be the one that converged.
@@ -159,6 +194,9 @@ def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS
                      .select("vertex", "out_degree", F.coalesce("r0", F.lit(1.0 / n)).alias("rank")))
         ranks, d, _ = _materialize_vector(start, f"{ranks_root}/{storage.version_name(0)}", "vertex")
         step = 0
+    if tolerance is not None:
+        ranks = _with_past(ranks)
+    held: list[float] = []  # what dangling vertices hold after each step since the last mix
 
     try:
         while step < (max_iterations if tolerance is not None else iterations):
@@ -170,8 +208,17 @@ def pagerank(edges: DataFrame, vertices: DataFrame, iterations: int = ITERATIONS
                 pagerank_step(e, current, n, d, damping),
                 f"{ranks_root}/{storage.version_name(step)}" if durable else None, "vertex")
             current.unpersist()
-            if tolerance is not None and change < tolerance:
+            if tolerance is None:
+                continue
+            if change < tolerance:
                 break
+            held.append(d)
+            if len(held) == CYCLE:
+                weights = mix_weights(ranks, CYCLE)
+                after = [F.col("past")[k] for k in range(1, CYCLE)] + [F.col("rank")]
+                mixed = sum((x * w for x, w in zip(after[1:], weights[1:])), after[0] * weights[0])
+                ranks = _with_past(ranks.withColumn("rank", mixed))
+                d, held = float(np.dot(held, weights)), []
         else:
             if tolerance is not None:
                 raise RuntimeError(f"ranks still changed by {tolerance} or more after {max_iterations} steps")

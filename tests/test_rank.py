@@ -52,6 +52,25 @@ def test_reused_folder_gives_the_ranks_asked_for(graph, tmp_dir):
         ranks("short", tolerance=1e-12, max_iterations=2)
 
 
+def test_convergence_takes_few_steps_where_pages_link_in_pairs(spark, tmp_dir, monkeypatch):
+    # Made-up pairs of pages that link to each other, and pages that link to one of them.
+    edges = [(f"p{k}", f"p{k ^ 1}") for k in range(20)] + [(f"q{k}", f"p{k * k % 20}") for k in range(30)] + [("q0", "end")]
+    g = L.build_graph(spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame([("alone",)], "vertex string"))
+    steps, step = [], R.pagerank_step
+    monkeypatch.setattr(R, "pagerank_step", lambda *args: steps.append(1) or step(*args))
+    found = {r.vertex: r.rank for r in R.pagerank(g.edges, g.vertices, tolerance=1e-10, work_dir=f"{tmp_dir}/pr", durable_every=10).collect()}
+    assert len(steps) < 40
+    outs = {v: [b for a, b in edges if a == v] for v in found}
+    want = dict.fromkeys(found, 1 / len(found))
+    for _ in range(300):
+        base = (0.15 + 0.85 * sum(want[v] for v in want if not outs[v])) / len(want)
+        new = dict.fromkeys(want, base)
+        for a, b in edges:
+            new[b] += 0.85 * want[a] / len(outs[a])
+        want = new
+    assert sum(abs(found[v] - want[v]) for v in want) < 1e-9 and sum(found.values()) == pytest.approx(1, abs=1e-9)
+
+
 @pytest.mark.parametrize("by", ["row", "column"])
 @pytest.mark.parametrize("copied", [True, False])
 def test_matrix_forms_equal_edge_list(spark, graph, tmp_dir, by, copied):
