@@ -17,7 +17,8 @@ from meridian.llm.common import read_table, stored
 from meridian.session import scratch_dir
 
 
-#: Of a document that keeps less than this share of its characters, only scraps are left.
+#: Of a document that keeps less than this share of its bytes, only scraps are left.  Bytes, as
+#: a character says more in scripts that need several for one.
 LEAST_LEFT = 0.2
 
 
@@ -32,9 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     A document that consists of such lines but for scraps goes as a whole: it is a copy,
     and the next stage could no longer tell from what is left.
     """
-    cut = line_dedup.remove_similar_lines(docs.withColumn("_length", F.length("text")))
+    cut = line_dedup.remove_similar_lines(docs.withColumn("_bytes", F.octet_length("text")))
     left = cut.filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
-                      & (F.length("text") >= LEAST_LEFT * F.col("_length")))
+                      & (F.octet_length("text") >= LEAST_LEFT * F.col("_bytes")))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
