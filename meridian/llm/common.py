@@ -31,14 +31,14 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def blocks(batches, size_column: str = "text"):
+def blocks(batches, size_column: str = "text", parts: int = 1):
     """Cut Arrow batches into slices whose text column holds about ``BLOCK_BYTES``,
-    so that very long texts do not pile up in one array."""
+    or one of ``parts`` of that, so that very long texts do not pile up in one array."""
     for batch in batches:
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(size_column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(lengths) // BLOCK_BYTES
+        piece = np.cumsum(lengths) * parts // BLOCK_BYTES
         starts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
         for a, b in zip(starts, np.r_[starts[1:], batch.num_rows]):
             yield batch.slice(a, b - a)

@@ -39,6 +39,8 @@ MARGIN = 64
 FAN_IN = 16
 #: Distinct words whose pieces a worker remembers.
 REMEMBERED = 300_000
+#: Pairs of pieces whose answers a worker keeps besides the table of recent ones.
+REMEMBERED_PAIRS = 150_000
 _NEVER = float("inf")
 
 
@@ -104,6 +106,7 @@ class Vocabulary:
         self.left: dict[int, list[tuple[str, float, float]]] = {}
         self.right: dict[int, list[tuple[str, float, float]]] = {}
         self.tree: dict = {}
+        shared: dict[tuple, tuple] = {}
         for text, i in self.pieces.items():
             found, made = self.merge(text)
             if found != [i] or SPACE * 2 in text:  # never made by merging, or part of a run of spaces
@@ -113,7 +116,8 @@ class Vocabulary:
                 chain, at, dies = [], i, _NEVER
                 while True:
                     born = -self.score[at] if at in parts else -_NEVER
-                    chain.append((self.names[at], born, dies))
+                    step = (self.names[at], born, dies)
+                    chain.append(shared.setdefault(step, step))
                     if at not in parts:
                         break
                     at, dies = parts[at][side], born
@@ -149,6 +153,8 @@ class Vocabulary:
                         time = max(-self.score[whole], born_x, born_y)
                         if time < dies_x and time <= dies_y:  # of equal merges the left one comes first
                             known = False
+            if len(self._apart) >= REMEMBERED_PAIRS:
+                self._apart.clear()
             self._apart[key] = known
         return known
 
@@ -306,7 +312,7 @@ class Vocabulary:
         if new:
             self._learn(sorted(new))
         numbers = np.fromiter(map(self._words.__getitem__, every), np.int64, len(every))
-        at, start, flat = numbers, np.array(self._start, np.int64), np.array(self._flat, np.int32)
+        at, start, flat = numbers, np.asarray(self._start), np.asarray(self._flat)
         sizes = start[at + 1] - start[at]
         ends = np.cumsum(sizes)
         ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[at] - (ends - sizes), sizes)]
@@ -468,7 +474,7 @@ def encode_texts(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: st
 
     def short(batches):
         words = loaded(vocabulary.value)
-        for part in blocks(batches):
+        for part in blocks(batches, parts=2):  # words as Python strings take several times the text's bytes
             texts = part.column(1).to_pylist()
             offsets, ids = words.encode([t or "" for t in texts])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids),

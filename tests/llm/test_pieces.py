@@ -30,6 +30,17 @@ def test_words_equal_the_models_own_encoding(model, library):
         assert vocabulary.decode(ids[a:b].tolist()) == text
 
 
+def test_remembered_pairs_stay_few(model, library, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_PAIRS", 50)
+    rng = random.Random(2)
+    vocabulary = pieces.Vocabulary(model)
+    for _ in range(3):
+        texts = ["".join(rng.choices("aeinorst ", k=40)) for _ in range(100)]
+        offsets, ids = vocabulary.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == library.encode(texts)
+        assert len(vocabulary._apart) <= 50
+
+
 def test_transfer_matrices_combine_in_any_order(model):
     vocabulary = pieces.Vocabulary(model)
     text = "▁" + "thereintheinterestingnothingness" * 3
